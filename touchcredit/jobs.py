@@ -239,9 +239,10 @@ def position_based_attribution(spark: SparkSession, tables_dir: str) -> DataFram
 def position_vs_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position-based against last click, computed from the stored mart."""
     build_attribution_mart(spark, tables_dir)
-    sequenced = sequence_touches(mart_model_input(stored_mart(spark, tables_dir)))
+    rows = mart_model_input(stored_mart(spark, tables_dir))
+    sequenced = sequence_touches(rows)
     return reports.position_vs_last_click(
-        heuristics.last_click_attribution(sequenced),
+        heuristics.last_click_attribution(rows),
         heuristics.position_based_attribution(sequenced),
     )
 
@@ -277,7 +278,11 @@ def position_comparison_long(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mart_fit(spark: SparkSession, tables_dir: str) -> markov.MarkovFit:
-    return markov.fit_sequenced(_mart_sequenced(spark, tables_dir))
+    """Fit on the mart; revenue read from all touches (every conversion is a converter's)."""
+    touchpoints = read_touchpoints(spark, tables_dir)
+    return markov.fit_sequenced(
+        journeys.mart_journeys(touchpoints), journeys.all_model_input(touchpoints)
+    )
 
 
 def journey_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -316,22 +321,29 @@ def markov_attribution_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart_fit(spark, tables_dir).attribution(markov.EXACT)
 
 
+def _all_users_fit(spark: SparkSession, tables_dir: str) -> markov.MarkovFit:
+    touchpoints = read_touchpoints(spark, tables_dir)
+    return markov.fit_sequenced(
+        journeys.sequenced_journeys(touchpoints), journeys.all_model_input(touchpoints)
+    )
+
+
 def state_conversion_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fit = markov.fit_sequenced(journeys.sequenced_journeys(read_touchpoints(spark, tables_dir)))
-    return markov.state_conversion_probability(fit.edges)
+    return markov.state_conversion_probability(_all_users_fit(spark, tables_dir).edges)
 
 
 def markov_attribution_shared_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     touchpoints = read_touchpoints(spark, tables_dir)
     fit = markov.fit_shared_path(
-        journeys.sequenced_journeys(touchpoints), journeys.all_user_paths(touchpoints)
+        journeys.sequenced_journeys(touchpoints),
+        journeys.all_user_paths(touchpoints),
+        journeys.all_model_input(touchpoints),
     )
     return fit.attribution(markov.ACYCLIC)
 
 
 def markov_attribution_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fit = markov.fit_sequenced(journeys.sequenced_journeys(read_touchpoints(spark, tables_dir)))
-    return fit.attribution(markov.EXACT)
+    return _all_users_fit(spark, tables_dir).attribution(markov.EXACT)
 
 
 # --------------------------------------------------------------------------
@@ -339,22 +351,26 @@ def markov_attribution_all_users(spark: SparkSession, tables_dir: str) -> DataFr
 # --------------------------------------------------------------------------
 
 
-def _markov_comparison(sequenced: DataFrame) -> DataFrame:
-    fit = markov.fit_sequenced(sequenced)
+def _markov_comparison(sequenced: DataFrame, rows: DataFrame) -> DataFrame:
+    """Markov (acyclic) against last click; ``rows`` are the touches before ordering."""
+    fit = markov.fit_sequenced(sequenced, rows)
     return reports.markov_vs_last_click(
-        fit.attribution(markov.ACYCLIC), heuristics.last_click_values(sequenced)
+        fit.attribution(markov.ACYCLIC), heuristics.last_click_values(rows)
     )
 
 
 def markov_vs_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markov against last click, computed from the stored mart."""
     build_attribution_mart(spark, tables_dir)
-    sequenced = sequence_touches(mart_model_input(stored_mart(spark, tables_dir)))
-    return _markov_comparison(sequenced)
+    rows = mart_model_input(stored_mart(spark, tables_dir))
+    return _markov_comparison(sequence_touches(rows), rows)
 
 
 def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _markov_comparison(_mart_sequenced(spark, tables_dir))
+    touchpoints = read_touchpoints(spark, tables_dir)
+    return _markov_comparison(
+        journeys.mart_journeys(touchpoints), journeys.all_model_input(touchpoints)
+    )
 
 
 def channel_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,8 +401,9 @@ def channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_comparison_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sequenced = _mart_sequenced(spark, tables_dir)
-    fit = markov.fit_sequenced(sequenced)
+    touchpoints = read_touchpoints(spark, tables_dir)
+    sequenced = journeys.mart_journeys(touchpoints)
+    fit = markov.fit_sequenced(sequenced, journeys.all_model_input(touchpoints))
     rules = _rule_models(sequenced)
     return reports.outer_on_channel(
         [

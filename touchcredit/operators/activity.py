@@ -40,14 +40,19 @@ def daily_channel_activity(model_input: DataFrame) -> DataFrame:
 def approx_channel_reach(touchpoints: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """(day, channel, touches, reach): exact touches, approximate distinct users.
 
-    Copies of an event id do not change a distinct count, so no
-    de-duplication shuffle is needed; ``touches`` counts distinct event ids.
+    ``touches`` counts distinct event ids, so copies are dropped first (a
+    narrow projection, combined on the map side); the sketch then holds one
+    fixed-size HyperLogLog++ state per (day, channel) and task.
     """
     known = touchpoints.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    return known.groupBy(
-        F.to_date("event_time").alias("day"), standard_channel("source").alias("channel")
-    ).agg(
-        F.count_distinct("event_id").alias("touches"),
+    touches = known.select(
+        "event_id",
+        "user_id",
+        F.to_date("event_time").alias("day"),
+        standard_channel("source").alias("channel"),
+    ).distinct()
+    return touches.groupBy("day", "channel").agg(
+        F.count(F.lit(1)).alias("touches"),
         F.approx_count_distinct("user_id", relative_sd).alias("reach"),
     )
 

@@ -24,7 +24,7 @@ graph, one row per edge, reaches Python: each removal scenario is one
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -211,16 +211,23 @@ def revenue_of(model_input: DataFrame) -> DataFrame:
 
 @dataclass
 class MarkovFit:
-    """A fitted journey graph and the revenue it distributes."""
+    """A fitted journey graph and the revenue it distributes.
+
+    Scenario probabilities are computed once per method and kept, since the
+    effects and the attribution both read them.
+    """
 
     edges: DataFrame
     revenue: DataFrame
+    _scored: dict = field(default_factory=dict)
 
     def scenarios(self) -> DataFrame:
         return removal_scenarios(self.edges)
 
     def probabilities(self, method: str = ACYCLIC) -> DataFrame:
-        return conversion_probability(self.scenarios(), method)
+        if method not in self._scored:
+            self._scored[method] = _materialize(conversion_probability(self.scenarios(), method))
+        return self._scored[method]
 
     def effects(self, method: str = ACYCLIC) -> DataFrame:
         return removal_effects(self.probabilities(method))
@@ -229,15 +236,21 @@ class MarkovFit:
         return attribute_revenue(self.effects(method), self.revenue)
 
 
-def fit_sequenced(sequenced: DataFrame) -> MarkovFit:
-    """Fit on journeys already annotated by ``sequence_touches``."""
-    return MarkovFit(edges=fit_edges(journey_steps(sequenced)), revenue=revenue_of(sequenced))
+def fit_sequenced(sequenced: DataFrame, rows: DataFrame | None = None) -> MarkovFit:
+    """Fit on journeys already annotated by ``sequence_touches``.
+
+    ``rows`` are the same touches before ordering (any frame with
+    ``conversion`` and ``conversion_value``); when given, the revenue total is
+    read from them, which spares a second pass through the ordering windows.
+    """
+    revenue = revenue_of(rows if rows is not None else sequenced)
+    return MarkovFit(edges=fit_edges(journey_steps(sequenced)), revenue=revenue)
 
 
 def fit_model_input(model_input: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> MarkovFit:
     """Fit on model-input rows (event_id, user_id, event_time, channel,
     conversion, conversion_value), ordering them first."""
-    return fit_sequenced(sequence_touches(model_input, split=split))
+    return fit_sequenced(sequence_touches(model_input, split=split), model_input)
 
 
 def shared_path_steps(sequenced: DataFrame, paths: DataFrame) -> DataFrame:
@@ -270,8 +283,11 @@ def shared_path_steps(sequenced: DataFrame, paths: DataFrame) -> DataFrame:
     return inner_counts.unionByName(final_counts)
 
 
-def fit_shared_path(sequenced: DataFrame, paths: DataFrame) -> MarkovFit:
-    """Fit with the original model's shared-path outcome over all users."""
+def fit_shared_path(sequenced: DataFrame, paths: DataFrame, rows: DataFrame) -> MarkovFit:
+    """Fit with the original model's shared-path outcome over all users.
+
+    ``rows`` are the model-input rows the revenue total is read from.
+    """
     merged = (
         shared_path_steps(sequenced, paths)
         .groupBy("src", "dst")
@@ -284,6 +300,4 @@ def fit_shared_path(sequenced: DataFrame, paths: DataFrame) -> MarkovFit:
             F.col("_first.step").alias("first_step"),
         )
     )
-    return MarkovFit(
-        edges=_materialize(transition_probabilities(merged)), revenue=revenue_of(sequenced)
-    )
+    return MarkovFit(edges=_materialize(transition_probabilities(merged)), revenue=revenue_of(rows))

@@ -15,9 +15,9 @@ holding a large share of all rows. So ordering runs in two levels:
    of the user. It supplies the offsets that turn part-local results into
    user-wide ones, and these are joined back on ``(user_id, part)``.
 
-The hot-user table holds users with more than ``total / max_split_users``
-rows, so it has at most ``max_split_users`` rows whatever the data size; that
-proven bound is what makes the broadcast safe. Summary rows number about
+The hot-user table holds the ``max_split_users`` largest users with more than
+``rows_per_part`` rows, so its size is bounded by the setting whatever the
+data size; that proven bound is what makes the broadcast safe. Summary rows number about
 ``rows / rows_per_part``, so the second window never sees event-sized data.
 """
 
@@ -43,9 +43,8 @@ class HotUserSplit:
 
     rows_per_part:   target rows per part of a split user; users with fewer
                      rows are never split.
-    max_split_users: at most this many users are split (those with more than
-                     ``total rows / max_split_users`` rows), which bounds the
-                     broadcast list of split users.
+    max_split_users: at most this many users are split (the largest ones),
+                     which bounds the broadcast list of split users.
     enabled:         ``False`` keeps every user whole (one window per user).
     """
 
@@ -70,16 +69,19 @@ def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) ->
         F.min("event_time").alias("_t0"),
         F.max("event_time").alias("_t1"),
     )
-    total = per_user.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(
-        F.lit(split.rows_per_part).cast("double"), total.cast("double") / F.lit(split.max_split_users)
-    )
     parts = F.ceil(F.col("_n") / F.lit(split.rows_per_part))
     span = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("_t1"))
-    hot = per_user.where(F.col("_n") > threshold).select(
-        "user_id",
-        "_t0",
-        (F.floor(span / parts) + F.lit(1)).cast("bigint").alias("_width"),
+    # The largest users only, and at most max_split_users of them: a top-k
+    # whose size is fixed by the setting, never by the data.
+    hot = (
+        per_user.where(F.col("_n") > F.lit(split.rows_per_part))
+        .orderBy(F.col("_n").desc(), F.col("user_id"))
+        .limit(split.max_split_users)
+        .select(
+            "user_id",
+            "_t0",
+            (F.floor(span / parts) + F.lit(1)).cast("bigint").alias("_width"),
+        )
     )
     offset = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("event_time"))
     return (

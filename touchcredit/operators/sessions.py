@@ -37,23 +37,38 @@ def session_id(user_id: str = "user_id", seq: str = "session_seq") -> F.Column:
     return F.concat(F.col(user_id).cast("string"), F.lit("-"), F.col(seq).cast("string"))
 
 
+ORDER_COLUMNS = ["event_id", "user_id", "event_time"]
+OUTCOME_COLUMNS = ORDER_COLUMNS + ["source", "interaction", "conversion_value"]
+STAGED_COLUMNS = TOUCH_COLUMNS[:-1]
+
+
 def sequenced_touches(
-    touchpoints: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT
+    touchpoints: DataFrame,
+    gap_minutes: int = 30,
+    split: HotUserSplit = DEFAULT_SPLIT,
+    columns: list[str] = STAGED_COLUMNS,
 ) -> DataFrame:
-    """Modelled touches (all raw columns) annotated by ``sequence_touches``."""
-    touches = modelled_touches(touchpoints, TOUCH_COLUMNS[:-1])
+    """Modelled touches annotated by ``sequence_touches``.
+
+    ``columns`` are the raw columns carried through de-duplication; a
+    ``distinct`` cannot be pruned afterwards, so callers name only what they
+    read. Without ``source`` and ``interaction`` the channel and conversion
+    annotations are not available.
+    """
+    touches = modelled_touches(touchpoints, columns)
+    has_outcome = "source" in columns and "interaction" in columns
     return sequence_touches(
         touches,
-        channel=standard_channel("source"),
-        conversion=is_conversion("interaction"),
-        value=money_value("conversion_value"),
+        channel=standard_channel("source") if has_outcome else F.lit(None).cast("string"),
+        conversion=is_conversion("interaction") if has_outcome else F.lit(False),
+        value=money_value("conversion_value") if has_outcome else F.lit(0.0),
         gap_minutes=gap_minutes,
         split=split,
     )
 
 
 def touch_gaps(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
-    return sequenced_touches(touchpoints, split=split).select(
+    return sequenced_touches(touchpoints, split=split, columns=ORDER_COLUMNS).select(
         "event_id", "user_id", "event_time", "previous_event_time", "minutes_since_last_click"
     )
 
@@ -61,7 +76,7 @@ def touch_gaps(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> D
 def session_starts(
     touchpoints: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT
 ) -> DataFrame:
-    return sequenced_touches(touchpoints, gap_minutes, split).select(
+    return sequenced_touches(touchpoints, gap_minutes, split, ORDER_COLUMNS).select(
         "event_id", "user_id", "minutes_since_last_click", "is_new_session"
     )
 
@@ -69,7 +84,7 @@ def session_starts(
 def sessionize(
     touchpoints: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT
 ) -> DataFrame:
-    return sequenced_touches(touchpoints, gap_minutes, split).select(
+    return sequenced_touches(touchpoints, gap_minutes, split, ORDER_COLUMNS).select(
         "event_id", "user_id", "session_seq", session_id().alias("session_id")
     )
 
@@ -114,7 +129,7 @@ def session_summary(
     A partial aggregate per session, so even one session holding a large
     share of the rows is combined on the map side.
     """
-    s = sequenced_touches(touchpoints, gap_minutes, split).withColumns(
+    s = sequenced_touches(touchpoints, gap_minutes, split, OUTCOME_COLUMNS).withColumns(
         {
             "_channel": standard_channel("source"),
             "_conv": is_conversion("interaction"),

@@ -42,9 +42,9 @@ class ChannelReport:
     ) -> DataFrame:
         rows = filter_dates(filter_channels(self.mart, channels), start, end)
         sequenced = sequence_touches(rows, split=self.split)
-        fit = markov.fit_sequenced(sequenced)
+        fit = markov.fit_sequenced(sequenced, rows)
         comparison = reports.markov_vs_last_click(
-            fit.attribution(method), heuristics.last_click_values(sequenced)
+            fit.attribution(method), heuristics.last_click_values(rows)
         )
         return reports.channel_status(reports.channel_lift(comparison)).select(*REPORT_COLUMNS)
 
