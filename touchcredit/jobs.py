@@ -14,6 +14,7 @@ from touchcredit.operators import activity, cleaning, heuristics, journeys, mark
 from touchcredit.operators import sessions, spend
 from touchcredit.operators.journeys import DEFAULT_END, DEFAULT_REPORT_CHANNELS, DEFAULT_START
 from touchcredit.operators.ordering import sequence_touches
+from touchcredit.plans import incremental
 from touchcredit.plans.channel_report import ChannelReport
 from touchcredit.plans.layers import (
     build_layers,
@@ -23,6 +24,7 @@ from touchcredit.plans.layers import (
 )
 from touchcredit.plans.store import LayerStore, new_version
 from touchcredit.sources import csv as csv_source
+from touchcredit.streaming import journeys_stream, touch_stream
 from touchcredit.sources.tables import (
     read_ad_spend,
     read_campaign_catalog,
@@ -473,3 +475,82 @@ def approx_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     touches = cleaning.modelled_touches(read_touchpoints(spark, tables_dir))
     return activity.approx_order_value_quantiles(activity.conversion_model_input(touches))
+
+
+# --------------------------------------------------------------------------
+# Incremental and streaming
+# --------------------------------------------------------------------------
+
+
+def _fresh_state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A new state folder for one run of a stateful job."""
+    return f"{LayerStore(spark, tables_dir).layer_dir(name)}/v={new_version()}"
+
+
+def daily_incremental_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the touch log day by day into stored sessions and mart; return the mart."""
+    state = _fresh_state(spark, tables_dir, "incremental_mart")
+    refresh = incremental.daily_incremental_mart(spark, read_touchpoints(spark, tables_dir), state)
+    return refresh.current_mart()
+
+
+def _touch_source(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/touchpoints.parquet"
+
+
+def stream_ingest_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _fresh_state(spark, tables_dir, "stream_ingest")
+    paths = touch_stream.ingest_touchpoints(spark, _touch_source(tables_dir), state)
+    return spark.read.parquet(paths.valid)
+
+
+def stream_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _fresh_state(spark, tables_dir, "stream_sessions")
+    refresh = journeys_stream.refresh_from_stream(
+        spark, _touch_source(tables_dir), state, (incremental.SESSIONS,)
+    )
+    return refresh.current_sessions().select(
+        "event_id", "user_id", "session_seq", "session_id"
+    )
+
+
+def stream_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = _fresh_state(spark, tables_dir, "stream_edges")
+    refresh = journeys_stream.refresh_from_stream(
+        spark, _touch_source(tables_dir), state, (incremental.EDGES,)
+    )
+    return refresh.current_edges()
+
+
+def _stream_aggregate(spark: SparkSession, tables_dir: str, name: str, build, keys, values, schema):
+    state = _fresh_state(spark, tables_dir, name)
+    stream = touch_stream.first_deliveries(
+        touch_stream.read_touch_stream(spark, _touch_source(tables_dir))
+    )
+    log = f"{state}/changelog"
+    touch_stream.run_to_changelog(build(stream), log, f"{state}/_checkpoints/changelog")
+    return touch_stream.latest_per_key(touch_stream.read_changelog(spark, log, schema), keys, values)
+
+
+def stream_last_click_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(
+        spark,
+        tables_dir,
+        "stream_last_click",
+        touch_stream.last_click_revenue,
+        ["day", "channel"],
+        ["conversions", "revenue"],
+        "day date, channel string, conversions bigint, revenue double",
+    )
+
+
+def stream_late_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stream_aggregate(
+        spark,
+        tables_dir,
+        "stream_late_touches",
+        touch_stream.late_touch_counts,
+        ["received_day"],
+        ["touches", "late_touches", "max_delay_minutes"],
+        "received_day date, touches bigint, late_touches bigint, max_delay_minutes bigint",
+    )
