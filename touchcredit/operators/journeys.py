@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import is_conversion, money_value, standard_channel
@@ -198,18 +198,14 @@ def top_conversion_paths(paths: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
-def _rank_window():
-    from pyspark.sql import Window
-
+def _rank_window() -> Window:
     return Window.orderBy(F.col("users").desc(), F.col("path").asc())
 
 
 def total_revenue(model_input: DataFrame) -> DataFrame:
     """One row: the sum of conversion values, 0 when there is none."""
-    return model_input.agg(
-        F.coalesce(F.sum(F.when(F.col("conversion"), F.col("conversion_value"))), F.lit(0.0)).alias(
-            "revenue"
-        )
+    return model_input.where(F.col("conversion")).agg(
+        F.coalesce(F.sum("conversion_value"), F.lit(0.0)).alias("revenue")
     )
 
 

@@ -201,11 +201,14 @@ def attribute_revenue(effects: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def revenue_of(model_input: DataFrame) -> DataFrame:
-    """One row: total conversion value of the rows the model is fitted on."""
-    return model_input.agg(
-        F.coalesce(F.sum(F.when(F.col("conversion"), F.col("conversion_value"))), F.lit(0.0)).alias(
-            "revenue"
-        )
+    """One row: total conversion value of the rows the model is fitted on.
+
+    The conversion filter comes first, so the optimizer pushes it below any
+    de-duplication and only conversion rows are shuffled.
+    """
+    return (
+        model_input.where(F.col("conversion"))
+        .agg(F.coalesce(F.sum("conversion_value"), F.lit(0.0)).alias("revenue"))
     )
 
 
