@@ -93,6 +93,14 @@ def write_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_source.read_touchpoints_csv_files(spark, path)
 
 
+def read_ad_spend_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the spend lines as CSV and load them back under the fixed schema."""
+    store = LayerStore(spark, tables_dir)
+    path = f"{store.layer_dir('ad_spend_csv')}/v={new_version()}"
+    csv_source.write_ad_spend_csv(read_ad_spend(spark, tables_dir), path)
+    return csv_source.read_ad_spend_csv_files(spark, path)
+
+
 def publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(spark, tables_dir)
 

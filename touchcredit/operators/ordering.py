@@ -18,7 +18,8 @@ holding a large share of all rows. So ordering runs in two levels:
 The hot-user table holds the ``max_split_users`` largest users with more than
 ``rows_per_part`` rows, so its size is bounded by the setting whatever the
 data size; that proven bound is what makes the broadcast safe. Summary rows number about
-``rows / rows_per_part``, so the second window never sees event-sized data.
+``rows / rows_per_part`` and at most ``max_parts_per_user`` per user, so the
+second window never sees event-sized data.
 """
 
 from __future__ import annotations
@@ -45,11 +46,15 @@ class HotUserSplit:
                      rows are never split.
     max_split_users: at most this many users are split (the largest ones),
                      which bounds the broadcast list of split users.
+    max_parts_per_user: cap on parts per user; beyond it parts grow larger
+                     instead, so the second-level window over one user's
+                     parts never exceeds this many rows.
     enabled:         ``False`` keeps every user whole (one window per user).
     """
 
     rows_per_part: int = 20_000
     max_split_users: int = 10_000
+    max_parts_per_user: int = 65_536
     enabled: bool = True
 
 
@@ -69,7 +74,9 @@ def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) ->
         F.min("event_time").alias("_t0"),
         F.max("event_time").alias("_t1"),
     )
-    parts = F.ceil(F.col("_n") / F.lit(split.rows_per_part))
+    parts = F.least(
+        F.ceil(F.col("_n") / F.lit(split.rows_per_part)), F.lit(split.max_parts_per_user)
+    )
     span = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("_t1"))
     # The largest users only, and at most max_split_users of them: a top-k
     # whose size is fixed by the setting, never by the data.
