@@ -126,11 +126,6 @@ def fit_edges(steps: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def channel_states(edges: DataFrame) -> DataFrame:
-    """Channels of the graph: every src state other than '(start)'."""
-    return edges.where(~F.col("src").isin(*SPECIAL_STATES)).select(F.col("src").alias("channel")).distinct()
-
-
 def removal_scenarios(edges: DataFrame) -> DataFrame:
     """(removed, src, dst, p, first_user_id, first_step) for every scenario.
 
