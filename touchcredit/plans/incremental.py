@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from touchcredit.functions import standard_campaign, standard_channel
 from touchcredit.operators import markov, sessions
 from touchcredit.operators.cleaning import TOUCH_COLUMNS
+from touchcredit.operators.ordering import DEFAULT_SPLIT, HotUserSplit
 from touchcredit.operators.sessions import SESSION_LAYER_COLUMNS
 from touchcredit.plans.store import exists, list_dirs, write_text
 from touchcredit.schemas import TOUCHPOINTS
@@ -35,8 +36,11 @@ EDGES = "edges"
 class UserHistoryRefresh:
     """Stored touches plus per-user session and edge changelogs under ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(
+        self, spark: SparkSession, state_dir: str, split: HotUserSplit = DEFAULT_SPLIT
+    ):
         self.spark = spark
+        self.split = split
         self.touches_path = f"{state_dir}/touches"
         self.sessions_path = f"{state_dir}/sessions"
         self.edges_path = f"{state_dir}/edges"
@@ -62,7 +66,12 @@ class UserHistoryRefresh:
             )
             users = known.select("user_id").distinct()
             history = self.stored_touches().join(users, "user_id", "left_semi")
-            ordered = sessions.sequenced_touches(history)
+            # No user can need splitting when the whole refreshed history fits
+            # in one part; one count then replaces the hot-user check.
+            split = self.split
+            if split.enabled and history.count() <= split.rows_per_part:
+                split = HotUserSplit(enabled=False)
+            ordered = sessions.sequenced_touches(history, split=split)
             tag = F.lit(batch_id).cast("bigint").alias("batch_id")
             if SESSIONS in outputs:
                 ordered.select(
