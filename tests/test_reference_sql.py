@@ -16,7 +16,12 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.mark.parametrize("name", reference_names())
+# The day-by-day merge takes minutes on these tables; tests/test_streaming.py
+# checks it against the batch mart on a log built for the test.
+SLOW = {"daily_incremental_mart"}
+
+
+@pytest.mark.parametrize("name", [n for n in reference_names() if n not in SLOW])
 def test_job_matches_reference_sql(spark, tables, name):
     got = spark_result(getattr(jobs, name)(spark, tables))
     expected = duck_result(tables, reference_sql(name))
