@@ -9,7 +9,7 @@ shared in proportion to the effects.
 
 Two ways to score a graph:
 
-* ``"acyclic"`` reproduces the original model: a depth-first search from
+* ``"acyclic"`` is the classic loop-discarding computation: a depth-first search from
   ``(start)`` that takes each state's edges in order of first occurrence
   (smallest ``(user_id, step)``) and drops every edge back onto the current
   route; the probability is the sum over the remaining routes. It depends on
@@ -84,7 +84,7 @@ def transition_counts(steps: DataFrame) -> DataFrame:
     """(src, dst, n, first_user_id, first_step) per distinct edge.
 
     ``first_*`` is the edge's smallest ``(user_id, step)`` occurrence, the
-    order in which the original model meets its edges.
+    order in which the loop-discarding search takes a state's edges.
     """
     return (
         steps.groupBy("src", "dst")
@@ -253,7 +253,7 @@ def fit_model_input(model_input: DataFrame, split: HotUserSplit = DEFAULT_SPLIT)
 
 def shared_path_steps(sequenced: DataFrame, paths: DataFrame) -> DataFrame:
     """Steps where each user's final step takes the outcome of the lowest-id
-    user with an identical path, as the original fit does.
+    user with an identical path (the shared-path outcome rule).
 
     Inner steps come from the ordered touches. Final steps come from one
     aggregate over paths: a path group contributes ``users`` copies of
@@ -282,7 +282,7 @@ def shared_path_steps(sequenced: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def fit_shared_path(sequenced: DataFrame, paths: DataFrame, rows: DataFrame) -> MarkovFit:
-    """Fit with the original model's shared-path outcome over all users.
+    """Fit over all users with the shared-path outcome rule.
 
     ``rows`` are the model-input rows the revenue total is read from.
     """
