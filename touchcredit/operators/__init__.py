@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, ordering, sessions, journeys, attribution models, reports."""
