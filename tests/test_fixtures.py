@@ -188,3 +188,17 @@ def test_formatted_breakdown(spark):
     assert got["a"].markov_text == "$1,234.50" and got["a"].lift_text is None
     assert got["b"].markov_text == "$-10.00" and got["b"].lift_text == "-60.0%"
     assert got["c"].lift_text == "12.3%"
+
+
+def test_first_occurrence_key_orders_and_unpacks(spark):
+    rows = [
+        ("a", "b", -5, 3),
+        ("a", "b", -5, 1),
+        ("a", "b", 7, 0),
+        ("c", "d", 9_000_000_000_017, 123_456_789_012),
+        ("c", "d", 9_000_000_000_017, 123_456_789_013),
+    ]
+    steps = spark.createDataFrame(rows, "src string, dst string, user_id bigint, step bigint")
+    got = {(r.src, r.dst): (r.n, r.first_user_id, r.first_step)
+           for r in markov.transition_counts(steps).collect()}
+    assert got == {("a", "b"): (3, -5, 1), ("c", "d"): (2, 9_000_000_000_017, 123_456_789_012)}

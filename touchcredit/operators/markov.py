@@ -80,6 +80,26 @@ def journey_steps(sequenced: DataFrame) -> DataFrame:
     return sequenced.select("user_id", F.inline(steps))
 
 
+# (user_id, step) packed into one DECIMAL(38,0), user_id * 10^18 + step, so the
+# smallest occurrence is a plain numeric min and the edge count stays a hash
+# aggregate (a min over a struct would force a sort of every step row).
+_STEP_SCALE = 10**18
+
+
+def occurrence_key(user_id: str = "user_id", step: str = "step") -> F.Column:
+    scale = F.lit(_STEP_SCALE).cast("decimal(38,0)")
+    return F.col(user_id).cast("decimal(38,0)") * scale + F.col(step).cast("decimal(38,0)")
+
+
+def _unpack_occurrence(key: str) -> list[F.Column]:
+    scale = F.lit(_STEP_SCALE).cast("decimal(38,0)")
+    user = F.floor(F.col(key) / scale).cast("decimal(38,0)")
+    return [
+        user.cast("bigint").alias("first_user_id"),
+        (F.col(key) - user * scale).cast("bigint").alias("first_step"),
+    ]
+
+
 def transition_counts(steps: DataFrame) -> DataFrame:
     """(src, dst, n, first_user_id, first_step) per distinct edge.
 
@@ -88,14 +108,8 @@ def transition_counts(steps: DataFrame) -> DataFrame:
     """
     return (
         steps.groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("user_id", "step")).alias("_first"))
-        .select(
-            "src",
-            "dst",
-            "n",
-            F.col("_first.user_id").alias("first_user_id"),
-            F.col("_first.step").alias("first_step"),
-        )
+        .agg(F.count(F.lit(1)).alias("n"), F.min(occurrence_key()).alias("_first"))
+        .select("src", "dst", "n", *_unpack_occurrence("_first"))
     )
 
 
@@ -273,10 +287,10 @@ def shared_path_steps(sequenced: DataFrame, paths: DataFrame) -> DataFrame:
         "users",
     )
     inner_counts = inner.groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("user_id", "step")).alias("_first")
+        F.count(F.lit(1)).alias("n"), F.min(occurrence_key()).alias("_first")
     )
     final_counts = final_edges.groupBy("src", "dst").agg(
-        F.sum("users").alias("n"), F.min(F.struct("user_id", "step")).alias("_first")
+        F.sum("users").alias("n"), F.min(occurrence_key()).alias("_first")
     )
     return inner_counts.unionByName(final_counts)
 
@@ -290,12 +304,6 @@ def fit_shared_path(sequenced: DataFrame, paths: DataFrame, rows: DataFrame) ->
         shared_path_steps(sequenced, paths)
         .groupBy("src", "dst")
         .agg(F.sum("n").alias("n"), F.min("_first").alias("_first"))
-        .select(
-            "src",
-            "dst",
-            "n",
-            F.col("_first.user_id").alias("first_user_id"),
-            F.col("_first.step").alias("first_step"),
-        )
+        .select("src", "dst", "n", *_unpack_occurrence("_first"))
     )
     return MarkovFit(edges=_materialize(transition_probabilities(merged)), revenue=revenue_of(rows))
