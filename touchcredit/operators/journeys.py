@@ -233,17 +233,24 @@ def ordered_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT
 
 
 def conversion_lag(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Per converting user: first touch, first conversion, minutes and touches between."""
-    first_conv = F.min(F.when(F.col("conversion"), F.struct("seq", "event_time")))
+    """Per converting user: first touch, first conversion, minutes and touches between.
+
+    Touches are ordered by time first, so the first conversion has both the
+    smallest time and the smallest position among conversions: two plain
+    minimums, which keep this a hash aggregate.
+    """
+    conv = F.col("conversion")
     per_user = mart_journeys(touchpoints, split).groupBy("user_id").agg(
-        F.min("event_time").alias("first_touch_time"), first_conv.alias("_fc")
+        F.min("event_time").alias("first_touch_time"),
+        F.min(F.when(conv, F.col("event_time"))).alias("first_conversion_time"),
+        F.min(F.when(conv, F.col("seq"))).alias("_first_seq"),
     )
     return per_user.select(
         "user_id",
         "first_touch_time",
-        F.col("_fc.event_time").alias("first_conversion_time"),
-        F.timestamp_diff("MINUTE", F.col("first_touch_time"), F.col("_fc.event_time")).alias(
+        "first_conversion_time",
+        F.timestamp_diff("MINUTE", F.col("first_touch_time"), F.col("first_conversion_time")).alias(
             "lag_minutes"
         ),
-        (F.col("_fc.seq") - F.lit(1)).cast("bigint").alias("touches_before"),
+        (F.col("_first_seq") - F.lit(1)).cast("bigint").alias("touches_before"),
     )
