@@ -57,6 +57,19 @@ CSV_HEADER_FIELDS = (
     "conversion_value",
 )
 
+# Typed fields of one partner export line, in header order.
+TOUCH_CSV_FIELDS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("medium", T.StringType()),
+        T.StructField("campaign", T.StringType()),
+        T.StructField("interaction", T.StringType()),
+        T.StructField("conversion_value", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "touchpoints": TOUCHPOINTS,
     "ad_spend": AD_SPEND,
