@@ -352,6 +352,22 @@ def markov_attribution_shared_path(spark: SparkSession, tables_dir: str) -> Data
     return fit.attribution(markov.ACYCLIC)
 
 
+def markov_attribution_exact_shared_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact Markov attribution under the shared-path outcome rule.
+
+    Set beside ``markov_attribution_shared_path`` (same graph, loops
+    discarded), it separates the effect of the outcome rule from that of loop
+    handling.
+    """
+    touchpoints = read_touchpoints(spark, tables_dir)
+    fit = markov.fit_shared_path(
+        journeys.sequenced_journeys(touchpoints),
+        journeys.all_user_paths(touchpoints),
+        journeys.all_model_input(touchpoints),
+    )
+    return fit.attribution(markov.EXACT)
+
+
 def markov_attribution_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _all_users_fit(spark, tables_dir).attribution(markov.EXACT)
 
