@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,13 +118,19 @@ def transition_probabilities(counts: DataFrame) -> DataFrame:
     return counts.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("src")))
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Keep a small, reused result: checkpoint to reliable storage if the
-    session names a checkpoint folder, else cache it."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Keep a reused result: checkpoint it to reliable storage (cutting its
+    lineage) if the session names a checkpoint folder, else cache it."""
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is not None:
+    if sc.getCheckpointDir() is None:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Writing the checkpoint runs a second job over the input; persisting first
+    # lets it read the rows just computed instead of recomputing the last stage.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         return df.checkpoint(eager=True)
-    return df.cache()
+    finally:
+        df.unpersist()
 
 
 def fit_edges(steps: DataFrame) -> DataFrame:
@@ -132,7 +138,7 @@ def fit_edges(steps: DataFrame) -> DataFrame:
 
     Materialized once, since every scenario and report below reads it.
     """
-    return _materialize(transition_probabilities(transition_counts(steps)))
+    return materialize(transition_probabilities(transition_counts(steps)))
 
 
 # --------------------------------------------------------------------------
@@ -238,7 +244,7 @@ class MarkovFit:
 
     def probabilities(self, method: str = ACYCLIC) -> DataFrame:
         if method not in self._scored:
-            self._scored[method] = _materialize(conversion_probability(self.scenarios(), method))
+            self._scored[method] = materialize(conversion_probability(self.scenarios(), method))
         return self._scored[method]
 
     def effects(self, method: str = ACYCLIC) -> DataFrame:
@@ -306,4 +312,4 @@ def fit_shared_path(sequenced: DataFrame, paths: DataFrame, rows: DataFrame) ->
         .agg(F.sum("n").alias("n"), F.min("_first").alias("_first"))
         .select("src", "dst", "n", *_unpack_occurrence("_first"))
     )
-    return MarkovFit(edges=_materialize(transition_probabilities(merged)), revenue=revenue_of(rows))
+    return MarkovFit(edges=materialize(transition_probabilities(merged)), revenue=revenue_of(rows))
