@@ -59,8 +59,13 @@ def money_value(value: Column | str) -> Column:
 
 
 def is_conversion(interaction: Column | str) -> Column:
-    """True exactly when the interaction equals 'conversion'; never NULL."""
-    return F.coalesce(_col(interaction) == F.lit(CONVERSION_LABEL), F.lit(False))
+    """True exactly when the interaction equals 'conversion'; never NULL.
+
+    Written as two plain predicates, so a filter on it reaches the Parquet
+    scan as ``IsNotNull`` and ``EqualTo``.
+    """
+    c = _col(interaction)
+    return c.isNotNull() & (c == F.lit(CONVERSION_LABEL))
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
