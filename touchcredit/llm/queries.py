@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.llm import (
@@ -17,9 +17,13 @@ from touchcredit.llm import (
     importance_sampling,
     line_dedup,
     piece_transducer,
+    secret_scan,
     source_mixing,
     token_store,
+    vector_graph,
+    voronoi_topk,
 )
+from touchcredit.llm.vectors import is_usable
 
 END_ID = 1
 
@@ -43,6 +47,20 @@ def selected_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.where(F.col("sample_key") >= selection.smallest_key)
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best inner products, in 1/64 steps, of every vector whose id divides by 20."""
+    vectors = _table(spark, tables_dir, "embeddings").where(is_usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")
+    vectors = vectors.select("vec_id", steps)
+    return voronoi_topk.top_k(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vector_graph.near_duplicate_vectors(vectors, 0.9)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups on three-word shingles at a similarity of 85%."""
     return circulant_minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, percent=85)
@@ -55,6 +73,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, as counts and as ``kind:start:end`` lists."""
+    names = F.array(*map(F.lit, secret_scan.KINDS))
+    found = secret_scan.scan(_table(spark, tables_dir, "documents"))
+
+    def count(kind: int) -> Column:
+        of_kind = F.filter("spans", lambda s: s["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{secret_scan.KINDS[kind]}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+
+    base = listed(F.filter("spans", lambda s: s["kind"] < secret_scan.KINDS.index("learned")))
+    counts = [count(kind) for kind in range(len(secret_scan.KINDS))]
+    return found.select("doc_id", *counts[:3], F.sha2(base, 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[3])
+
+
 def encoded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document."""
     model = piece_transducer.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
