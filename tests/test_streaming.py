@@ -88,11 +88,33 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, log, landing):
     _land(spark, folders[:2], source)
     touch_stream.ingest_touchpoints(spark, source, state, max_files_per_trigger=1)
     _land(spark, folders, source)
-    paths = touch_stream.ingest_touchpoints(spark, source, state, max_files_per_trigger=1)
+    stored = touch_stream.ingest_touchpoints(spark, source, state, max_files_per_trigger=1)
     expected = cleaning.validate_touchpoints(log)
-    assert_same(spark_result(spark.read.parquet(paths.valid)), spark_result(expected.valid))
-    quarantined = spark.read.parquet(paths.quarantine).select(*cleaning.TOUCH_COLUMNS, "reason")
-    assert_same(spark_result(quarantined), spark_result(expected.quarantine))
+    assert_same(spark_result(stored.valid()), spark_result(expected.valid))
+    assert_same(spark_result(stored.quarantine()), spark_result(expected.quarantine))
+
+
+def test_ingest_keeps_files_that_arrive_long_after_others(spark, log, landing):
+    root, folders = landing
+    source, state = f"{root}/back_src", f"{root}/back_state"
+    month_ago = log.withColumns(
+        {"event_id": F.col("event_id") + 1000, "received_at": F.expr("received_at - interval 40 days")}
+    )
+    month_ago.coalesce(1).write.parquet(f"{root}/back/part-900")
+    _land(spark, folders, source)
+    touch_stream.ingest_touchpoints(spark, source, state)
+    _land(spark, [f"{root}/back/part-900"], source)
+    stored = touch_stream.ingest_touchpoints(spark, source, state)
+    assert stored.read().count() == 2 * log.select("event_id").distinct().count()
+
+
+def test_repeated_batch_adds_nothing(spark, log, landing):
+    stored = touch_stream.TouchLog(spark, f"{landing[0]}/repeated")
+    first = {r.event_id for r in stored.add(log, 3).collect()}
+    again = {r.event_id for r in stored.add(log, 3).collect()}
+    assert first == again == {r.event_id for r in log.collect()}
+    assert stored.read().count() == len(first)
+    assert stored.add(log, 4).count() == 0
 
 
 def test_stream_sessions_and_edges_match_batch(spark, log, landing):
@@ -113,25 +135,30 @@ def test_stream_aggregates_match_batch(spark, log, landing):
     root, folders = landing
     source = f"{root}/agg_src"
     _land(spark, folders, source)
-    for name, build, keys, values in [
-        ("revenue", touch_stream.last_click_revenue, ["day", "channel"], ["conversions", "revenue"]),
+    for name, build, keys, merge in [
+        ("revenue", touch_stream.last_click_revenue, ["day", "channel"], {"conversions": F.sum, "revenue": F.sum}),
         (
             "late",
             touch_stream.late_touch_counts,
             ["received_day"],
-            ["touches", "late_touches", "max_delay_minutes"],
+            {"touches": F.sum, "late_touches": F.sum, "max_delay_minutes": F.max},
         ),
     ]:
         state = f"{root}/agg_{name}"
-        stream = touch_stream.first_deliveries(
-            touch_stream.read_touch_stream(spark, source, max_files_per_trigger=1)
-        )
-        touch_stream.run_to_changelog(build(stream), f"{state}/log", f"{state}/ck")
-        got = touch_stream.latest_per_key(spark.read.parquet(f"{state}/log"), keys, values)
+        got = touch_stream.running_totals(spark, source, state, build, keys, merge, max_files_per_trigger=1)
         expected = build(cleaning.dedupe_touchpoints(log))
         assert_same(spark_result(got), spark_result(expected))
 
 
+def test_day_that_is_still_filling_is_merged_again(spark, log):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = log.where("to_date(received_at) = (SELECT date'2026-03-02')")
+    morning = day.where("event_id % 2 = 0")
+    daily_incremental_mart(spark, morning, state)
+    refresh = daily_incremental_mart(spark, day, state)
+    assert_same(spark_result(refresh.current_mart()), spark_result(sessions.attribution_mart(day)))
+
+
 def test_daily_incremental_mart_resumes_to_batch_result(spark, log):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     daily_incremental_mart(spark, log, state, max_days=2)

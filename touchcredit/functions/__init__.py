@@ -1,6 +1,7 @@
 """Column expressions shared by all operators."""
 
 from touchcredit.functions.columns import (
+    elapsed_micros,
     CONVERSION_LABEL,
     CLICK_LABEL,
     DIRECT_CHANNEL,
@@ -29,5 +30,6 @@ __all__ = [
     "standard_campaign",
     "money_value",
     "is_conversion",
+    "elapsed_micros",
     "whole_minutes",
 ]

@@ -69,5 +69,15 @@ def is_conversion(interaction: Column | str) -> Column:
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
-    """Elapsed time from start to end in whole minutes, fractions dropped."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    """Elapsed time from start to end in whole minutes, fractions dropped.
+
+    Times without a zone are subtracted as they are, so the session's time zone and its
+    clock changes don't matter.
+    """
+    return (_col(end) - _col(start)).cast("interval minute").cast("bigint")
+
+
+def elapsed_micros(start: Column | str, end: Column | str) -> Column:
+    """Elapsed time from start to end in microseconds, whatever the session's time zone."""
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")

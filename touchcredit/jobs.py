@@ -506,14 +506,14 @@ def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 # --------------------------------------------------------------------------
 
 
-def _fresh_state(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A new state folder for one run of a stateful job."""
-    return f"{LayerStore(spark, tables_dir).layer_dir(name)}/v={new_version()}"
+def _state(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The state folder of a stateful job; the next run over the same tables goes on from it."""
+    return f"{LayerStore(spark, tables_dir).layer_dir(name)}/state"
 
 
 def daily_incremental_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the touch log day by day into stored sessions and mart; return the mart."""
-    state = _fresh_state(spark, tables_dir, "incremental_mart")
+    state = _state(spark, tables_dir, "incremental_mart")
     refresh = incremental.daily_incremental_mart(spark, read_touchpoints(spark, tables_dir), state)
     return refresh.current_mart()
 
@@ -523,13 +523,12 @@ def _touch_source(tables_dir: str) -> str:
 
 
 def stream_ingest_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _fresh_state(spark, tables_dir, "stream_ingest")
-    paths = touch_stream.ingest_touchpoints(spark, _touch_source(tables_dir), state)
-    return spark.read.parquet(paths.valid)
+    state = _state(spark, tables_dir, "stream_ingest")
+    return touch_stream.ingest_touchpoints(spark, _touch_source(tables_dir), state).valid()
 
 
 def stream_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _fresh_state(spark, tables_dir, "stream_sessions")
+    state = _state(spark, tables_dir, "stream_sessions")
     refresh = journeys_stream.refresh_from_stream(
         spark, _touch_source(tables_dir), state, (incremental.SESSIONS,)
     )
@@ -539,42 +538,30 @@ def stream_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _fresh_state(spark, tables_dir, "stream_edges")
+    state = _state(spark, tables_dir, "stream_edges")
     refresh = journeys_stream.refresh_from_stream(
         spark, _touch_source(tables_dir), state, (incremental.EDGES,)
     )
     return refresh.current_edges()
 
 
-def _stream_aggregate(spark: SparkSession, tables_dir: str, name: str, build, keys, values, schema):
-    state = _fresh_state(spark, tables_dir, name)
-    stream = touch_stream.first_deliveries(
-        touch_stream.read_touch_stream(spark, _touch_source(tables_dir))
-    )
-    log = f"{state}/changelog"
-    touch_stream.run_to_changelog(build(stream), log, f"{state}/_checkpoints/changelog")
-    return touch_stream.latest_per_key(touch_stream.read_changelog(spark, log, schema), keys, values)
-
-
 def stream_last_click_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream_aggregate(
+    return touch_stream.running_totals(
         spark,
-        tables_dir,
-        "stream_last_click",
+        _touch_source(tables_dir),
+        _state(spark, tables_dir, "stream_last_click"),
         touch_stream.last_click_revenue,
         ["day", "channel"],
-        ["conversions", "revenue"],
-        "day date, channel string, conversions bigint, revenue double",
+        {"conversions": F.sum, "revenue": F.sum},
     )
 
 
 def stream_late_touches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stream_aggregate(
+    return touch_stream.running_totals(
         spark,
-        tables_dir,
-        "stream_late_touches",
+        _touch_source(tables_dir),
+        _state(spark, tables_dir, "stream_late_touches"),
         touch_stream.late_touch_counts,
         ["received_day"],
-        ["touches", "late_touches", "max_delay_minutes"],
-        "received_day date, touches bigint, late_touches bigint, max_delay_minutes bigint",
+        {"touches": F.sum, "late_touches": F.sum, "max_delay_minutes": F.max},
     )

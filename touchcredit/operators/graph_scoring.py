@@ -1,7 +1,6 @@
-"""Scoring of one journey graph, run inside ``applyInPandas`` tasks.
+"""Scoring of one journey graph, run inside Spark tasks.
 
-Each function receives the edges of one graph (one removal scenario) as a
-pandas frame with ``src``, ``dst``, ``p`` and, for the acyclic rule,
+Graphs are pandas frames of edges with ``src``, ``dst``, ``p`` and, for the acyclic rule,
 ``first_user_id`` and ``first_step``. The module is pickled by value, so
 executors need nothing but pandas and NumPy installed.
 """
@@ -9,6 +8,7 @@ executors need nothing but pandas and NumPy installed.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -62,38 +62,59 @@ def acyclic_probability(edges: pd.DataFrame) -> float:
     return done[START_STATE]
 
 
-def absorption(edges: pd.DataFrame) -> dict[str, float]:
-    """Exact chance that a walk from each state ever reaches '(conversion)'."""
-    live = edges[edges["p"] > 0]
-    states = sorted(
-        (set(live["src"]) | set(live["dst"]) | {START_STATE}) - {CONVERSION_STATE, NULL_STATE}
-    )
+def _system(edges: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """States, their transitions to each other and their chance of converting at once."""
+    states = sorted((set(edges["src"]) | set(edges["dst"]) | {START_STATE}) - {CONVERSION_STATE, NULL_STATE})
     index = {s: k for k, s in enumerate(states)}
-    q = np.zeros((len(states), len(states)))
-    r = np.zeros(len(states))
-    for src, dst, p in zip(live["src"], live["dst"], live["p"]):
+    q, r = np.zeros((len(states), len(states))), np.zeros(len(states))
+    for src, dst, p in zip(edges["src"], edges["dst"], edges["p"]):
         if dst == CONVERSION_STATE:
             r[index[src]] += p
         elif dst != NULL_STATE:
             q[index[src], index[dst]] += p
-    a = np.eye(len(states)) - q
-    try:
-        x = np.linalg.solve(a, r)
-    except np.linalg.LinAlgError:
-        x = np.linalg.lstsq(a, r, rcond=None)[0]
-    return {s: float(x[k]) for s, k in index.items()}
+    return states, q, r
 
 
-def score_acyclic(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"removed": [pdf["removed"].iloc[0]], "probability": [acyclic_probability(pdf)]}
-    )
+def absorption(edges: pd.DataFrame) -> dict[str, float]:
+    """Exact chance that a walk from each state ever reaches '(conversion)'."""
+    states, q, r = _system(edges)
+    return dict(zip(states, np.linalg.solve(np.eye(len(states)) - q, r).tolist()))
+
 
+def _graph(edges: Iterable[dict]) -> pd.DataFrame:
+    return pd.DataFrame(list(edges), columns=["src", "dst", "p", "first_user_id", "first_step"])
 
-def score_exact(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"removed": [pdf["removed"].iloc[0]], "probability": [absorption(pdf)[START_STATE]]}
-    )
+
+def score_acyclic(tasks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Loop-discarding probability of each scenario; NULL removes nothing."""
+    for frame in tasks:
+        for scenarios, graph in zip(frame["scenarios"], frame["graph"]):
+            edges = _graph(graph)
+            kept = [edges if c is None else edges[(edges["src"] != c) & (edges["dst"] != c)] for c in scenarios]
+            yield pd.DataFrame({"removed": list(scenarios), "probability": [acyclic_probability(e) for e in kept]})
+
+
+def exact_removals(edges: pd.DataFrame) -> dict[str | None, float]:
+    """Exact chance of converting for the base graph (None) and without each state.
+
+    With ``visits[a, b]`` the expected visits to b from a, a walk converts by way of state
+    c with probability ``visits[start, c] / visits[c, c]`` times c's own chance. Removing c
+    takes exactly that away.
+    """
+    states, q, r = _system(edges)
+    visits = np.linalg.inv(np.eye(len(states)) - q)  # every journey ends, so no walk goes on for ever
+    chance = visits @ r
+    start = states.index(START_STATE)
+    through = visits[start] / np.diag(visits) * chance
+    return {None: float(chance[start])} | {s: float(chance[start] - through[k]) for k, s in enumerate(states) if k != start}
+
+
+def score_exact(tasks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Exact probability of each scenario; NULL removes nothing."""
+    for frame in tasks:
+        for scenarios, graph in zip(frame["scenarios"], frame["graph"]):
+            values = exact_removals(_graph(graph))
+            yield pd.DataFrame({"removed": list(scenarios), "probability": [values[c] for c in scenarios]})
 
 
 def state_probabilities(pdf: pd.DataFrame) -> pd.DataFrame:

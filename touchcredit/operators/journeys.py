@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions import is_conversion, money_value, standard_channel
+from touchcredit.functions import is_conversion, money_value, standard_channel, whole_minutes
 from touchcredit.operators.cleaning import modelled_touches
 from touchcredit.operators.ordering import (
     DEFAULT_SPLIT,
@@ -102,10 +102,9 @@ def filter_dates(
     model_input: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END
 ) -> DataFrame:
     """Rows with ``start <= event_time < end``."""
-    return model_input.where(
-        (F.col("event_time") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("event_time") < F.lit(end).cast("timestamp_ntz"))
-    )
+    # As text, the bounds reach Spark without passing through any time zone.
+    first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end))
+    return model_input.where((F.col("event_time") >= first) & (F.col("event_time") < last))
 
 
 def valued_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
@@ -249,7 +248,7 @@ def conversion_lag(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT)
         "user_id",
         "first_touch_time",
         "first_conversion_time",
-        F.timestamp_diff("MINUTE", F.col("first_touch_time"), F.col("first_conversion_time")).alias(
+        whole_minutes("first_touch_time", "first_conversion_time").alias(
             "lag_minutes"
         ),
         (F.col("_first_seq") - F.lit(1)).cast("bigint").alias("touches_before"),

@@ -42,9 +42,8 @@ SPECIAL_STATES = (START_STATE, CONVERSION_STATE, NULL_STATE)
 ACYCLIC = "acyclic"
 EXACT = "exact"
 
-# Upper bound on channels in one graph; the scenario table has about
-# channels^3 rows, and the channel list is inlined into the plan.
-MAX_CHANNELS = 2_000
+# Removal scenarios that one task scores at a time.
+SCENARIOS_PER_TASK = 64
 
 
 # --------------------------------------------------------------------------
@@ -153,16 +152,13 @@ def removal_scenarios(edges: DataFrame) -> DataFrame:
     scenario, edges touching the removed channel get ``p = 0``; others keep
     their probability. Rows = (channels + 1) * edges.
 
-    The channel list is a scalar subquery, checked against ``MAX_CHANNELS``
-    before it is inlined; each edge is then repeated once per scenario.
+    The channel list is a scalar subquery; each edge is repeated once per scenario.
+    Scoring does not need this table, see ``conversion_probability``.
     """
     names = edges.where(~F.col("src").isin(*SPECIAL_STATES)).agg(
         F.sort_array(F.collect_set("src"))
     ).scalar()
-    checked = F.when(F.size(names) <= F.lit(MAX_CHANNELS), names).otherwise(
-        F.raise_error(F.lit(f"more than {MAX_CHANNELS} channels in the journey graph"))
-    )
-    scenarios = F.concat(F.array(F.lit(None).cast("string")), checked)
+    scenarios = F.concat(F.array(F.lit(None).cast("string")), names)
     cut = (F.col("src") == F.col("removed")) | (F.col("dst") == F.col("removed"))
     return edges.select(F.explode(scenarios).alias("removed"), "*").select(
         "removed",
@@ -174,11 +170,24 @@ def removal_scenarios(edges: DataFrame) -> DataFrame:
     )
 
 
-def conversion_probability(scenarios: DataFrame, method: str = ACYCLIC) -> DataFrame:
-    """(removed, probability) per scenario; ``removed`` is NULL for the base."""
+def conversion_probability(edges: DataFrame, method: str = ACYCLIC) -> DataFrame:
+    """(removed, probability) per scenario; ``removed`` is NULL for the base.
+
+    Every task gets the fitted graph once and a share of the channels to remove, so
+    nothing grows with channels times edges. The exact method solves the graph once per
+    task and derives every removal from that solution.
+    """
     scorer = {ACYCLIC: score_acyclic, EXACT: score_exact}[method]
-    return scenarios.groupBy("removed").applyInPandas(
-        scorer, schema="removed string, probability double"
+    graph = edges.agg(F.collect_list(F.struct("src", "dst", "p", "first_user_id", "first_step"))).scalar()
+    removed = edges.where(~F.col("src").isin(*SPECIAL_STATES)).select(F.col("src").alias("removed")).distinct()
+    tasks = F.ceil(removed.agg(F.count(F.lit(1))).scalar() / F.lit(SCENARIOS_PER_TASK)) + F.lit(1)
+    base = edges.sparkSession.range(1).select(F.lit(None).cast("string").alias("removed"))
+    return (
+        removed.unionByName(base)
+        .groupBy(F.pmod(F.xxhash64("removed"), tasks).alias("task"))
+        .agg(F.collect_list(F.struct("removed")).alias("scenarios"))
+        .select(F.col("scenarios.removed").alias("scenarios"), graph.alias("graph"))
+        .mapInPandas(scorer, schema="removed string, probability double")
     )
 
 
@@ -244,7 +253,7 @@ class MarkovFit:
 
     def probabilities(self, method: str = ACYCLIC) -> DataFrame:
         if method not in self._scored:
-            self._scored[method] = materialize(conversion_probability(self.scenarios(), method))
+            self._scored[method] = materialize(conversion_probability(self.edges, method))
         return self._scored[method]
 
     def effects(self, method: str = ACYCLIC) -> DataFrame:

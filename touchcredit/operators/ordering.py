@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions import DIRECT_CHANNEL, whole_minutes
+from touchcredit.functions import DIRECT_CHANNEL, elapsed_micros, whole_minutes
 
 _PART = "_part"
 
@@ -77,7 +77,7 @@ def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) ->
     parts = F.least(
         F.ceil(F.col("_n") / F.lit(split.rows_per_part)), F.lit(split.max_parts_per_user)
     )
-    span = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("_t1"))
+    span = elapsed_micros("_t0", "_t1")
     # The largest users only, and at most max_split_users of them: a top-k
     # whose size is fixed by the setting, never by the data.
     hot = (
@@ -90,7 +90,7 @@ def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) ->
             (F.floor(span / parts) + F.lit(1)).cast("bigint").alias("_width"),
         )
     )
-    offset = F.timestamp_diff("MICROSECOND", F.col("_t0"), F.col("event_time"))
+    offset = elapsed_micros("_t0", "event_time")
     return (
         touches.join(F.broadcast(hot), "user_id", "left")
         .withColumn(_PART, F.floor(offset / F.col("_width")).cast("bigint"))

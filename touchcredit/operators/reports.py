@@ -37,9 +37,24 @@ def markov_vs_last_click(markov: DataFrame, last_click: DataFrame) -> DataFrame:
 
 
 def position_vs_last_click(last_click: DataFrame, position: DataFrame) -> DataFrame:
-    """(channel, last_click_value, last_click_pct, multi_touch_value, multi_touch_pct)."""
-    return outer_on_channel([last_click, position]).select(
-        "channel", "last_click_value", "last_click_pct", "multi_touch_value", "multi_touch_pct"
+    """(channel, last_click_value, last_click_pct, multi_touch_value, multi_touch_pct).
+
+    A channel that one model lacks has 0 there; shares that are NULL, for want of any
+    revenue, stay NULL.
+    """
+    joined = last_click.withColumn("_clicked", F.lit(True)).join(
+        position.withColumn("_positioned", F.lit(True)), "channel", "full_outer"
+    )
+
+    def present(name: str, side: str) -> F.Column:
+        return F.when(F.col(side).isNull(), F.lit(0.0)).otherwise(F.col(name)).alias(name)
+
+    return joined.select(
+        "channel",
+        present("last_click_value", "_clicked"),
+        present("last_click_pct", "_clicked"),
+        present("multi_touch_value", "_positioned"),
+        present("multi_touch_pct", "_positioned"),
     )
 
 
@@ -80,13 +95,13 @@ def position_comparison_long(comparison: DataFrame) -> DataFrame:
 
 def money_text(value: str) -> F.Column:
     """'$' and the value with two decimals and thousands separators: $1,234.50."""
-    return F.concat(F.lit("$"), F.format_number(F.col(value), 2))
+    return F.concat(F.lit("$"), F.format_number(F.round(F.col(value), 2) + F.lit(0.0), 2))
 
 
 def formatted_breakdown(with_lift: DataFrame) -> DataFrame:
     """Display text: money columns and lift with one decimal and a percent sign."""
     lift_text = F.when(
-        F.col("lift").isNotNull(), F.format_string("%.1f%%", F.col("lift"))
+        F.col("lift").isNotNull(), F.format_string("%.1f%%", F.round(F.col("lift"), 1) + F.lit(0.0))
     )
     return with_lift.select(
         "channel",

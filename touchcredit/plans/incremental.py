@@ -4,7 +4,7 @@ New touches are appended to a stored touch table (a touch already stored is
 not added again). Every user who receives touches in a batch, late ones
 included, has their whole history re-ordered, so sessions renumbered by a
 late touch and edges moved by it are recomputed; their rows are appended to
-changelogs tagged with the batch id. The current sessions, mart and edges
+changelogs tagged with the time of the run. The current sessions, mart and edges
 are the newest rows of every user. Re-running a batch appends identical rows
 again, so retries and restarts never change the result and nothing is ever
 deleted.
@@ -16,6 +16,7 @@ finished day; ``touchcredit.streaming`` drives it from a micro-batch stream.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,9 @@ class UserHistoryRefresh:
             )
             users = known.select("user_id").distinct()
             history = self.stored_touches().join(users, "user_id", "left_semi")
-            # No user can need splitting when the whole refreshed history fits
-            # in one part; one count then replaces the hot-user check.
-            split = self.split
-            if split.enabled and history.count() <= split.rows_per_part:
-                split = HotUserSplit(enabled=False)
-            ordered = sessions.sequenced_touches(history, split=split)
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
+            ordered = sessions.sequenced_touches(history, split=self.split)
+            # A day or batch may be merged again with more touches; the later run counts.
+            tag = F.lit(time.time_ns()).cast("bigint").alias("version")
             if SESSIONS in outputs:
                 ordered.select(
                     sessions.session_id().alias("session_id"),
@@ -98,8 +95,8 @@ class UserHistoryRefresh:
 
     def _newest_per_user(self, path: str) -> DataFrame:
         log = self.spark.read.parquet(path)
-        newest = log.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-        return log.join(newest, ["user_id", "batch_id"]).distinct()
+        newest = log.groupBy("user_id").agg(F.max("version").alias("version"))
+        return log.join(newest, ["user_id", "version"]).distinct()
 
     def current_sessions(self) -> DataFrame:
         """Every stored touch with its current session (and the user's outcome)."""
@@ -134,7 +131,9 @@ def daily_incremental_mart(
     """Merge the touch log into the stored sessions and mart, one arrival day at a time.
 
     Days already recorded as finished under ``state_dir`` are skipped, so a
-    stopped run resumes where it left off. ``max_days`` limits how many new
+    stopped run resumes where it left off. The newest arrival day may still be
+    filling, so it is never recorded: the next run merges it again, which adds
+    only what has arrived since. ``max_days`` limits how many new
     days this call processes (a run that stops early). The list of arrival
     days is the only thing collected, one date per day.
     """
@@ -156,6 +155,7 @@ def daily_incremental_mart(
             break
         batch = touchpoints.where(F.to_date("received_at") == F.lit(day))
         refresh.apply(batch, _day_id(day), (SESSIONS,))
-        write_text(spark, f"{state_dir}/done/{marker}/_DONE", marker)
+        if day != days[-1]:
+            write_text(spark, f"{state_dir}/done/{marker}/_DONE", marker)
         processed += 1
     return refresh

@@ -1,9 +1,9 @@
 """Sessions and Markov edges kept current from the touch stream.
 
-Each micro-batch of first deliveries is merged by ``UserHistoryRefresh``:
-touches are appended once, and every user in the batch has sessions and
-edges recomputed from their whole stored history, so a late touch that
-renumbers sessions or moves an edge is reflected at once.
+The new touches of each micro-batch are merged by ``UserHistoryRefresh``: every
+user in the batch has sessions and edges recomputed from their whole stored
+history, so a late touch that renumbers sessions or moves an edge is reflected
+at once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from touchcredit.plans.incremental import EDGES, SESSIONS, UserHistoryRefresh
-from touchcredit.streaming.touch_stream import DEFAULT_DELAY, first_deliveries, read_touch_stream
+from touchcredit.streaming.touch_stream import ingest_touchpoints
 
 
 def refresh_from_stream(
@@ -19,21 +19,13 @@ def refresh_from_stream(
     source: str,
     state_dir: str,
     outputs: tuple[str, ...] = (SESSIONS, EDGES),
-    delay: str = DEFAULT_DELAY,
     max_files_per_trigger: int | None = None,
 ) -> UserHistoryRefresh:
     """Drain the stream into the stored history; resume from ``state_dir`` on restart."""
     refresh = UserHistoryRefresh(spark, f"{state_dir}/history")
-    stream = first_deliveries(read_touch_stream(spark, source, max_files_per_trigger), delay)
-
-    def merge(batch, batch_id):
-        refresh.apply(batch, batch_id, outputs)
-
-    query = (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", f"{state_dir}/_checkpoints/history")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+
+    def merge(new, batch_id):
+        refresh.apply(new, batch_id, outputs)
+
+    ingest_touchpoints(spark, source, state_dir, merge, max_files_per_trigger)
     return refresh

@@ -1,33 +1,29 @@
 """Structured Streaming over the touch log.
 
-The touch log arrives as Parquet files in a landing folder (or one file). A
-stream reads it under the fixed schema and drops re-delivered event ids with
-``dropDuplicatesWithinWatermark``: the watermark runs on ``received_at``, so
-de-duplication state only lives for ``delay`` past arrival and stays bounded.
-
-Outputs that only grow (ingested touches, quarantine) use the file sink,
-whose commit log makes them exactly-once across restarts. Outputs that are
-revised (running totals, sessions renumbered by a late touch, edge counts)
-are written as a changelog: every micro-batch appends its changed rows tagged
-with the batch id, and the current result is the newest row per key. A
-re-run batch only appends identical rows again, so nothing is ever deleted
-and a restart from the checkpoint yields the same final table.
+The touch log arrives as Parquet files in a landing folder (or one file). Each
+micro-batch is merged into a stored log of first deliveries, one folder per
+arrival day: a row is added unless its event id is stored already. A copy repeats
+its arrival time, so only the days in the batch are read for that, and a file that
+arrives months late is merged like any other.
+
+Results that are revised (running totals, sessions renumbered by a late touch,
+edge counts) are kept as a changelog with the batch id. A batch that runs again
+finds its touches stored, appends nothing to the log and the same rows to the
+changelog, so a restart yields the same final tables.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.functions import is_conversion, money_value, standard_channel
+from touchcredit.functions import elapsed_micros, is_conversion, money_value, standard_channel, whole_minutes
 from touchcredit.operators.cleaning import TOUCH_COLUMNS, touch_rejection_reason
 from touchcredit.plans.store import exists
 from touchcredit.schemas import TOUCHPOINTS
 
-DEFAULT_DELAY = "3 days"
-
 
 def _fs_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,107 +50,89 @@ def read_touch_stream(
     return reader.parquet(stream_source_path(spark, path))
 
 
-def first_deliveries(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Drop rows repeating an event id seen in this or an earlier batch.
-
-    Copies repeat the whole row, arrival time included, so the watermark on
-    ``received_at`` keeps each id's state until ``delay`` after its arrival.
-    """
-    return (
-        stream.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-        .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_arrival")
-    )
+class TouchLog:
+    """Stored first deliveries, by arrival day, with the batch that brought each."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
-def _run(query_writer) -> None:
-    query = query_writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    def read(self) -> DataFrame:
+        """All stored touches with ``batch_id`` and ``arrival_day``."""
+        if not exists(self.spark, self.path):
+            empty = self.spark.createDataFrame([], TOUCHPOINTS)
+            return empty.withColumns({"batch_id": F.lit(0).cast("bigint"), "arrival_day": F.to_date("received_at")})
+        return self.spark.read.parquet(self.path)
 
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's new touches and return them; a repeated batch returns the same."""
+        arrived = batch.select(*TOUCH_COLUMNS).dropDuplicates(["event_id"]).withColumn("arrival_day", F.to_date("received_at"))
+        days = [row[0] for row in arrived.select("arrival_day").distinct().collect()]
+        stored = self.read().where(F.col("arrival_day").isin(days)).select("event_id")
+        new = arrived.join(stored, "event_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        new.write.mode("append").partitionBy("arrival_day").parquet(self.path)
+        return self.read().where(F.col("arrival_day").isin(days) & (F.col("batch_id") == batch_id)).select(*TOUCH_COLUMNS)
 
-# --------------------------------------------------------------------------
-# Ingest: valid touches appended, the rest quarantined
-# --------------------------------------------------------------------------
+    def valid(self) -> DataFrame:
+        """Touches that pass validation, as they came."""
+        return self.read().where(touch_rejection_reason().isNull()).select(*TOUCH_COLUMNS)
 
-
-@dataclass
-class IngestPaths:
-    valid: str
-    quarantine: str
+    def quarantine(self) -> DataFrame:
+        """The other touches, each with its ``reason``."""
+        reason = touch_rejection_reason().alias("reason")
+        return self.read().select(*TOUCH_COLUMNS, reason).where(F.col("reason").isNotNull())
 
 
 def ingest_touchpoints(
     spark: SparkSession,
     source: str,
     state_dir: str,
-    delay: str = DEFAULT_DELAY,
+    then: Callable[[DataFrame, int], None] | None = None,
     max_files_per_trigger: int | None = None,
-) -> IngestPaths:
-    """Validate the stream; append valid touches and quarantine the rest.
+) -> TouchLog:
+    """Merge what has arrived into the log under ``state_dir``, until the source is drained.
 
-    Runs until the source is drained. Calling it again with the same
-    ``state_dir`` resumes from the checkpoints: new files are processed,
-    nothing is lost or written twice.
+    ``then`` gets the new touches of each batch and its id. Calling this again with the same
+    ``state_dir`` goes on from there: new files are merged, nothing is lost or stored twice.
     """
-    stream = first_deliveries(read_touch_stream(spark, source, max_files_per_trigger), delay)
-    tagged = stream.withColumn("reason", touch_rejection_reason())
-    paths = IngestPaths(valid=f"{state_dir}/valid", quarantine=f"{state_dir}/quarantine")
-    _run(
-        tagged.where(F.col("reason").isNull())
-        .select(*TOUCH_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", paths.valid)
-        .option("checkpointLocation", f"{state_dir}/_checkpoints/valid")
-    )
-    _run(
-        tagged.where(F.col("reason").isNotNull())
-        .writeStream.format("parquet")
-        .option("path", paths.quarantine)
-        .option("checkpointLocation", f"{state_dir}/_checkpoints/quarantine")
-    )
-    return paths
-
-
-# --------------------------------------------------------------------------
-# Changelog of revised results
-# --------------------------------------------------------------------------
-
+    log = TouchLog(spark, f"{state_dir}/touches")
 
-class ChangelogWriter:
-    """``foreachBatch`` sink appending each batch's rows with its ``batch_id``."""
-
-    def __init__(self, path: str):
-        self.path = path
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        new = log.add(batch, batch_id)
+        if then is not None:
+            then(new, batch_id)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            self.path
-        )
+    stream = read_touch_stream(spark, source, max_files_per_trigger)
+    checkpoint = f"{state_dir}/_checkpoints/touches"
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return log
 
 
-def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All changelog rows (empty, typed, when nothing was written yet)."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return spark.read.parquet(path)
-
+def running_totals(
+    spark: SparkSession,
+    source: str,
+    state_dir: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    merge: dict[str, Callable],
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Totals per key, kept by adding up what each batch's new touches contribute.
 
-def latest_per_key(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest version of each key: a partial aggregate, no key gathered whole."""
-    newest = F.max_by(F.struct(*values), "batch_id")
-    return changelog.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
-    )
+    ``summarize`` turns touches into rows of ``keys`` and values; ``merge`` names the
+    function that combines each value over batches.
+    """
+    changes = f"{state_dir}/changes"
 
+    def append(new: DataFrame, batch_id: int) -> None:
+        summarize(new).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
 
-def run_to_changelog(aggregated: DataFrame, path: str, checkpoint: str) -> None:
-    """Run a stateful streaming aggregate in update mode into a changelog."""
-    _run(
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(ChangelogWriter(path))
-        .option("checkpointLocation", checkpoint)
-    )
+    ingest_touchpoints(spark, source, state_dir, append, max_files_per_trigger)
+    if not exists(spark, changes):
+        return summarize(spark.createDataFrame([], TOUCHPOINTS))
+    once = spark.read.parquet(changes).groupBy("batch_id", *keys).agg(*(F.max(v).alias(v) for v in merge))
+    return once.groupBy(*keys).agg(*(combine(value).alias(value) for value, combine in merge.items()))
 
 
 # --------------------------------------------------------------------------
@@ -165,13 +143,11 @@ def run_to_changelog(aggregated: DataFrame, path: str, checkpoint: str) -> None:
 def late_touch_counts(stream: DataFrame, late_minutes: int = 60) -> DataFrame:
     """Per arrival day: touches, touches later than ``late_minutes``, largest delay."""
     known = stream.where(F.col("event_time").isNotNull())
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("received_at"))
+    delay_us = elapsed_micros("event_time", "received_at")
     return known.groupBy(F.to_date("received_at").alias("received_day")).agg(
         F.count(F.lit(1)).alias("touches"),
         F.count_if(delay_us > F.lit(late_minutes * 60_000_000)).alias("late_touches"),
-        F.max(F.timestamp_diff("MINUTE", F.col("event_time"), F.col("received_at"))).alias(
-            "max_delay_minutes"
-        ),
+        F.max(whole_minutes("event_time", "received_at")).alias("max_delay_minutes"),
     )
 
 
