@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +171,12 @@ class _Words(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> PieceTransducer:
+    """One transducer for all tasks of a worker process, so that they share its known words."""
+    return PieceTransducer(model)
+
+
 def load_model(path: str) -> bytes:
     """The serialized model at a local path, read once where the job is defined."""
     return sentencepiece.SentencePieceProcessor(model_file=path).serialized_model_proto()
@@ -186,7 +193,7 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     @F.arrow_udf(schema)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        transducer = PieceTransducer(model)
+        transducer = compiled(model)
         for batch in batches:
             ids, decodes = [], []
             for text in batch.to_pylist():

@@ -4,7 +4,8 @@ Patterns find assignments of passwords and tokens, access keys and long hexadeci
 Every other long string with a digit in it is a candidate. A convolutional network over a
 candidate's characters and those around it decides whether it looks like the findings. It is
 trained on a bounded sample of candidates, labelled by whether a pattern covers them, and
-its threshold is set on held-out ones.
+its threshold is set on held-out ones. Secrets that the patterns miss count as clean in that
+sample, so the network finds them only as long as they are rare there.
 """
 
 from __future__ import annotations
@@ -132,15 +133,15 @@ def _forward(x: np.ndarray, net: CharacterNetwork) -> tuple[np.ndarray, np.ndarr
 def train(windows: list[str], labels: np.ndarray, steps: int = 400, filters: int = 16) -> CharacterNetwork:
     """Fit the network by Adam on half of the windows and set its threshold on the others.
 
-    Half of the training windows are also shown without the text before them, so that the
-    string itself has to carry the decision. The threshold keeps ``RECALL`` of the held-out
-    findings, unless ``SUREST`` is higher.
+    Each training window is also shown behind the text that precedes another, so that the
+    string itself has to carry the decision. The threshold is ``SUREST``, or lower where it
+    would lose more than ``1 - RECALL`` of the held-out findings.
     """
     rng = np.random.default_rng(7)
     x, held_out = character_features(windows), np.arange(len(windows)) % 2 == 1
-    bare = x[~held_out].copy()
-    bare[:, :BEFORE] = _CLASSES[0]
-    inputs, wanted = np.concatenate((x[~held_out], bare)), np.tile(labels[~held_out], 2).astype(np.float32)
+    moved = x[~held_out].copy()
+    moved[:, :BEFORE] = rng.permutation(moved[:, :BEFORE])
+    inputs, wanted = np.concatenate((x[~held_out], moved)), np.tile(labels[~held_out], 2).astype(np.float32)
     size = CharacterNetwork.WIDTH * x.shape[2]
     regions = len(CharacterNetwork.REGIONS)
     values = [rng.normal(0, 0.3, (size, filters)), np.zeros(filters), rng.normal(0, 0.3, regions * filters), np.zeros(1)]
@@ -160,7 +161,7 @@ def train(windows: list[str], labels: np.ndarray, steps: int = 400, filters: int
             values[i] = values[i] - 0.01 * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.999**step)) + 1e-8)
     net = CharacterNetwork(values[0], values[1], values[2], float(values[3][0]), 0.5)
     good = net.probability([w for w, h, label in zip(windows, held_out, labels) if h and label])
-    return net._replace(threshold=max(SUREST, float(np.quantile(good, 1 - RECALL))) if len(good) else 2.0)
+    return net._replace(threshold=min(SUREST, float(np.quantile(good, 1 - RECALL))) if len(good) else 2.0)
 
 
 def _sample(findings: DataFrame) -> tuple[list[str], np.ndarray]:

@@ -13,6 +13,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -99,25 +100,33 @@ class TokenFileReader:
 
 
 class WordEncoder:
-    """Encode texts through a tokenizer, word by word, remembering words already seen.
+    """Encode texts through a BPE tokenizer, word by word, remembering words already seen.
 
-    Holds for tokenizers that drop white space before anything else looks at it, so that no
-    token depends on the word next to it. New words that are plain letters are encoded many
-    at a time and told apart by the tokenizer's mark for the end of a word.
+    Holds for tokenizers that lower-case texts and drop white space before anything else
+    looks at it, so that no token depends on the word next to it. New words of plain letters
+    are encoded many at a time and told apart by the tokenizer's mark for the end of a word.
+    They need none of its text rules, so a copy without those does it in half the time.
     """
 
-    def __init__(self, tokenizer: str):
-        self.tokenizer = tokenizers.Tokenizer.from_str(tokenizer)
+    def __init__(self, definition: str):
+        self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
-        suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+        rules = json.loads(definition)
+        suffix = rules["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in rules["model"]["merges"]]
+        # New words don't come twice, so the library's own cache would only cost time.
+        model = tokenizers.models.BPE(vocabulary, merges, cache_capacity=0, end_of_word_suffix=suffix)
+        self.plain = tokenizers.Tokenizer(model)
+        by_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([tokenizers.pre_tokenizers.WhitespaceSplit(), by_bytes])
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without special tokens."""
         words = text.replace("\n", " ").split(" ")
-        new = [word for word in set(words) if word not in self.known]
+        new = set(words).difference(self.known)
         if new:
             self._learn(new)
         ids = b"".join(map(self.known.__getitem__, words))
@@ -125,25 +134,32 @@ class WordEncoder:
             self.known = {"": b""}
         return np.frombuffer(ids, dtype="<u4")
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         plain = [word for word in words if _PLAIN_WORD(word)]
-        others = [word for word in words if not _PLAIN_WORD(word)]
-        for first in range(0, len(plain), 500):
-            batch = plain[first : first + 500]
-            ids = self._ids([" ".join(batch)])[0]
+        if plain:
+            marked = [word[-1] in ".," for word in plain]
+            spaced = " ".join([f"{word[:-1]} {word[-1]}" if mark else word for word, mark in zip(plain, marked)])
+            ids = np.array(self.plain.encode_batch_fast([spaced.lower()], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = np.flatnonzero(self.ends_word[ids]) + 1
-            last = np.cumsum([2 if word[-1] in ".," else 1 for word in batch]) - 1
-            if len(ends) != last[-1] + 1:
-                others += batch
-                continue
-            cuts = np.concatenate(([0], ends[last]))
-            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(batch, cuts, cuts[1:]))
+            last = np.cumsum(np.array(marked) + 1) - 1
+            if len(ends) == last[-1] + 1:
+                cuts = (4 * ends[last]).tolist()
+                data = ids.tobytes()
+                self.known.update({word: data[a:b] for word, a, b in zip(plain, [0, *cuts], cuts)})
+                words = words.difference(plain)
+        others = list(words)
         self.known.update((word, ids.tobytes()) for word, ids in zip(others, self._ids(others)))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that they share its known words."""
+    return WordEncoder(definition)
+
+
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode all texts and write their ids in ascending ``doc_id`` order.
 
@@ -162,7 +178,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int)
     end = np.array([end_id], dtype="<u4")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, encoder = None, WordEncoder(definition)
+        writer, encoder = None, word_encoder(definition)
         store, root = fs.FileSystem.from_uri(folder)
         part = TaskContext.get().partitionId()
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.zst"
