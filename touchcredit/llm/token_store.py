@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,8 +32,8 @@ SEEKABLE = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NO_ID = np.iinfo(np.int64).min
 CACHED_WORDS = 800_000
-#: Letters that stay letters in lower case, with at most one mark behind them.
-_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?").fullmatch
+#: Letters that stay letters in lower case, and marks behind them other than apostrophes.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _WRITTEN = "part int, path string, documents long, tokens long"
 _TOKENS = "doc_id long, start long, n_tokens long, ids binary"
@@ -99,59 +100,49 @@ class TokenFileReader:
         return np.frombuffer(content, dtype=self.width).astype("<u4")
 
 
-class WordEncoder:
+class WordEncoder(dict):
     """Encode texts through a BPE tokenizer, word by word, remembering words already seen.
 
     Holds for tokenizers that lower-case texts and drop white space before anything else
-    looks at it, so that no token depends on the word next to it. New words of plain letters
-    are encoded many at a time and told apart by the tokenizer's mark for the end of a word.
-    They need none of its text rules, so a copy without those does it in half the time.
+    looks at it, so that no token depends on the word next to it, and that part letters from
+    marks. A word of plain letters then needs none of the tokenizer's text rules, only its
+    merges, and shares them with the same word in other case or before other marks.
     """
 
     def __init__(self, definition: str):
+        super().__init__({"": b""})
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-        rules = json.loads(definition)
-        suffix = rules["model"].get("end_of_word_suffix")
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends_word[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in rules["model"]["merges"]]
+        rules = json.loads(definition)["model"]
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in rules["merges"]]
         # New words don't come twice, so the library's own cache would only cost time.
-        model = tokenizers.models.BPE(vocabulary, merges, cache_capacity=0, end_of_word_suffix=suffix)
-        self.plain = tokenizers.Tokenizer(model)
+        self.merge = tokenizers.models.BPE(
+            rules["vocab"], merges, cache_capacity=0, end_of_word_suffix=rules.get("end_of_word_suffix")
+        ).tokenize
         by_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.plain.pre_tokenizer = tokenizers.pre_tokenizers.Sequence([tokenizers.pre_tokenizers.WhitespaceSplit(), by_bytes])
+        self.spelling = {c: by_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without special tokens."""
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            self._learn(new)
-        ids = b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+        ids = b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self[""] = b""
         return np.frombuffer(ids, dtype="<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        plain = [word for word in words if _PLAIN_WORD(word)]
-        if plain:
-            marked = [word[-1] in ".," for word in plain]
-            spaced = " ".join([f"{word[:-1]} {word[-1]}" if mark else word for word, mark in zip(plain, marked)])
-            ids = np.array(self.plain.encode_batch_fast([spaced.lower()], add_special_tokens=False)[0].ids, dtype="<u4")
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            last = np.cumsum(np.array(marked) + 1) - 1
-            if len(ends) == last[-1] + 1:
-                cuts = (4 * ends[last]).tolist()
-                data = ids.tobytes()
-                self.known.update({word: data[a:b] for word, a, b in zip(plain, [0, *cuts], cuts)})
-                words = words.difference(plain)
-        others = list(words)
-        self.known.update((word, ids.tobytes()) for word, ids in zip(others, self._ids(others)))
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def __missing__(self, word: str) -> bytes:
+        plain = _PLAIN_WORD(word)
+        if plain is None:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            known = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            letters = plain[1].lower()
+            if letters == word:
+                ids = [token.id for token in self.merge(word.translate(self.spelling))]
+                known = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                known = self[letters] + self[plain[2]]
+        self[word] = known
+        return known
 
 
 @lru_cache(maxsize=1)
