@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators import activity, cleaning, heuristics, journeys, markov, reports
+from touchcredit.operators import activity, campaigns, cleaning, cohorts, heuristics, journeys, markov, reports
 from touchcredit.operators import sessions, spend
 from touchcredit.operators.journeys import DEFAULT_END, DEFAULT_REPORT_CHANNELS, DEFAULT_START
 from touchcredit.operators.ordering import sequence_touches
@@ -131,6 +131,10 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.session_summary(read_touchpoints(spark, tables_dir))
 
 
+def session_channel_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.session_channel_paths(read_touchpoints(spark, tables_dir))
+
+
 def converting_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.converting_users(read_touchpoints(spark, tables_dir))
 
@@ -448,6 +452,17 @@ def return_on_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.return_on_ad_spend(spend_per_channel, _comparison(spark, tables_dir))
 
 
+def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.campaign_attribution(
+        read_touchpoints(spark, tables_dir), read_ad_spend(spark, tables_dir)
+    )
+
+
+def acquisition_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    touches = journeys.all_model_input(read_touchpoints(spark, tables_dir))
+    return cohorts.acquisition_payback(touches, read_ad_spend(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Spend and volume reports
 # --------------------------------------------------------------------------

@@ -156,3 +156,25 @@ def session_summary(
         "first_channel",
         "last_channel",
     )
+
+
+def session_channel_paths(
+    touchpoints: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT
+) -> DataFrame:
+    """One row per session: its channels in order, whether it converted, its revenue."""
+    sequenced = sequenced_touches(touchpoints, gap_minutes, split, OUTCOME_COLUMNS)
+    conversion = is_conversion("interaction")
+    steps = F.sort_array(F.collect_list(F.struct("seq", standard_channel("source").alias("channel"))))
+    return sequenced.groupBy("user_id", "session_seq").agg(
+        steps.alias("_steps"),
+        F.count(F.lit(1)).alias("touches"),
+        F.bool_or(conversion).alias("converted"),
+        F.sum(F.when(conversion, money_value("conversion_value")).otherwise(0.0)).alias("revenue"),
+    ).select(
+        session_id().alias("session_id"),
+        "user_id",
+        F.col("_steps.channel").alias("path"),
+        "touches",
+        "converted",
+        "revenue",
+    )

@@ -35,12 +35,14 @@ class ChannelReport:
 
     def compare(
         self,
-        channels: Iterable[str] = DEFAULT_REPORT_CHANNELS,
+        channels: Iterable[str] | None = DEFAULT_REPORT_CHANNELS,
         start: dt.datetime = DEFAULT_START,
         end: dt.datetime = DEFAULT_END,
         method: str = markov.ACYCLIC,
     ) -> DataFrame:
-        rows = filter_dates(filter_channels(self.mart, channels), start, end)
+        """Refit and compare on a selection; ``channels=None`` takes every channel."""
+        chosen = self.mart if channels is None else filter_channels(self.mart, channels)
+        rows = filter_dates(chosen, start, end)
         sequenced = sequence_touches(rows, split=self.split)
         fit = markov.fit_sequenced(sequenced, rows)
         comparison = reports.markov_vs_last_click(

@@ -70,6 +70,16 @@ TOUCH_CSV_FIELDS = T.StructType(
     ]
 )
 
+# Fields of an ad-spend export, which names no account.
+SPEND_CSV_FIELDS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("platform", T.StringType()),
+        T.StructField("campaign_name", T.StringType()),
+        T.StructField("cost", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "touchpoints": TOUCHPOINTS,
     "ad_spend": AD_SPEND,
