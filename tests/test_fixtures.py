@@ -145,7 +145,7 @@ def test_position_based_edge_cases(spark):
 def test_shared_path_outcome(spark):
     tp = touchpoints_df(spark, ["a > b", "a > b($50)"])
     seq = journeys.sequenced_journeys(tp)
-    shared = markov.fit_shared_path(seq, journeys.all_user_paths(tp), journeys.all_model_input(tp))
+    shared = markov.fit_shared_path(seq, journeys.all_model_input(tp))
     approx(as_dict(shared.attribution(markov.ACYCLIC)), {"a": 0.0, "b": 0.0})
     own = markov.fit_sequenced(seq)
     approx(as_dict(own.attribution(markov.EXACT)), {"a": 25, "b": 25})

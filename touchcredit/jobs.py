@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchcredit.operators import activity, campaigns, cleaning, cohorts, heuristics, journeys, markov, reports
-from touchcredit.operators import sessions, spend
+from touchcredit.operators import sessions, side_by_side, spend
 from touchcredit.operators.journeys import DEFAULT_END, DEFAULT_REPORT_CHANNELS, DEFAULT_START
 from touchcredit.operators.ordering import sequence_touches
 from touchcredit.plans import incremental
@@ -262,29 +262,14 @@ def position_vs_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _rule_models(sequenced: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "last_click": heuristics.last_click_values(sequenced).withColumnRenamed(
-            "last_click_value", "value"
-        ),
-        "last_non_direct": heuristics.last_non_direct_attribution(sequenced),
-        "position_based": heuristics.position_based_values(sequenced).withColumnRenamed(
-            "multi_touch_value", "value"
-        ),
-    }
-
-
 def attribution_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.attribution_share(_rule_models(_mart_sequenced(spark, tables_dir)))
+    return reports.attribution_share(side_by_side.rule_values(_mart_sequenced(spark, tables_dir)))
 
 
 def position_comparison_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sequenced = _mart_sequenced(spark, tables_dir)
-    comparison = reports.position_vs_last_click(
-        heuristics.last_click_attribution(sequenced),
-        heuristics.position_based_attribution(sequenced),
-    )
-    return reports.position_comparison_long(comparison)
+    values = side_by_side.rule_values(_mart_sequenced(spark, tables_dir))
+    columns = {side_by_side.LAST_CLICK: "last_click_value", side_by_side.POSITION_BASED: "multi_touch_value"}
+    return reports.position_comparison_long(side_by_side.by_channel(values, columns))
 
 
 # --------------------------------------------------------------------------
@@ -351,7 +336,6 @@ def markov_attribution_shared_path(spark: SparkSession, tables_dir: str) -> Data
     touchpoints = read_touchpoints(spark, tables_dir)
     fit = markov.fit_shared_path(
         journeys.sequenced_journeys(touchpoints),
-        journeys.all_user_paths(touchpoints),
         journeys.all_model_input(touchpoints),
     )
     return fit.attribution(markov.ACYCLIC)
@@ -367,7 +351,6 @@ def markov_attribution_exact_shared_path(spark: SparkSession, tables_dir: str) -
     touchpoints = read_touchpoints(spark, tables_dir)
     fit = markov.fit_shared_path(
         journeys.sequenced_journeys(touchpoints),
-        journeys.all_user_paths(touchpoints),
         journeys.all_model_input(touchpoints),
     )
     return fit.attribution(markov.EXACT)
@@ -432,19 +415,14 @@ def channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_comparison_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    touchpoints = read_touchpoints(spark, tables_dir)
-    sequenced = journeys.mart_journeys(touchpoints)
-    fit = markov.fit_sequenced(sequenced, journeys.all_model_input(touchpoints))
-    rules = _rule_models(sequenced)
-    return reports.outer_on_channel(
-        [
-            rules["last_click"].withColumnRenamed("value", "last_click_value"),
-            rules["last_non_direct"].withColumnRenamed("value", "last_non_direct_value"),
-            rules["position_based"].withColumnRenamed("value", "position_based_value"),
-            fit.attribution(markov.ACYCLIC),
-            fit.attribution(markov.EXACT).withColumnRenamed("markov_value", "markov_exact_value"),
-        ]
-    )
+    columns = {
+        side_by_side.LAST_CLICK: "last_click_value",
+        side_by_side.LAST_NON_DIRECT: "last_non_direct_value",
+        side_by_side.POSITION_BASED: "position_based_value",
+        markov.ACYCLIC: "markov_value",
+        markov.EXACT: "markov_exact_value",
+    }
+    return side_by_side.by_channel(side_by_side.all_values(_mart_sequenced(spark, tables_dir)), columns)
 
 
 def return_on_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,11 @@ def journey_steps(sequenced: DataFrame) -> DataFrame:
     Each touch yields the step into it; the user's last touch also yields the
     final step to '(conversion)' or '(null)'.
     """
+    return sequenced.select("user_id", F.inline(touch_steps()))
+
+
+def touch_steps() -> F.Column:
+    """The steps of one sequenced touch as an array of (step, src, dst)."""
     seq = F.col("seq")
     into = F.struct(
         (seq - 1).cast("bigint").alias("step"),
@@ -75,8 +80,7 @@ def journey_steps(sequenced: DataFrame) -> DataFrame:
             .alias("dst"),
         ),
     )
-    steps = F.filter(F.array(into, final), lambda s: s.isNotNull())
-    return sequenced.select("user_id", F.inline(steps))
+    return F.filter(F.array(into, final), lambda s: s.isNotNull())
 
 
 # (user_id, step) packed into one DECIMAL(38,0), user_id * 10^18 + step, so the
@@ -280,45 +284,45 @@ def fit_model_input(model_input: DataFrame, split: HotUserSplit = DEFAULT_SPLIT)
     return fit_sequenced(sequence_touches(model_input, split=split), model_input)
 
 
-def shared_path_steps(sequenced: DataFrame, paths: DataFrame) -> DataFrame:
-    """Steps where each user's final step takes the outcome of the lowest-id
+def fit_counts(counts: DataFrame, revenue: DataFrame) -> MarkovFit:
+    """Fit on step counts: (src, dst, n) and ``_first``, the packed first occurrence."""
+    edges = counts.select("src", "dst", "n", *_unpack_occurrence("_first"))
+    return MarkovFit(edges=materialize(transition_probabilities(edges)), revenue=revenue)
+
+
+def shared_path_counts(sequenced: DataFrame) -> DataFrame:
+    """Step counts where each user's final step takes the outcome of the lowest-id
     user with an identical path (the shared-path outcome rule).
 
-    Inner steps come from the ordered touches. Final steps come from one
-    aggregate over paths: a path group contributes ``users`` copies of
+    Paths are told apart by two 64-bit fingerprints of their (position, channel) pairs,
+    so no path is ever gathered. A group of equal paths contributes ``users`` copies of
     ``last channel -> shared outcome``, first seen at its lowest user id.
     """
     inner = journey_steps(sequenced.withColumn("user_touches", F.lit(-1).cast("bigint")))
-    finals = paths.groupBy("path").agg(
+    prints = [
+        F.bit_xor(F.xxhash64(F.lit(salt), "seq", "channel")).alias(f"_print{salt}") for salt in (1, 2)
+    ]
+    paths = sequenced.groupBy("user_id").agg(
+        *prints,
+        F.max("seq").alias("step"),
+        F.max(F.when(F.col("seq") == F.col("user_touches"), F.col("channel"))).alias("src"),
+        F.bool_or("user_converted").alias("converted"),
+    )
+    finals = paths.groupBy("_print1", "_print2", "step", "src").agg(
         F.count(F.lit(1)).alias("users"),
-        F.min("user_id").alias("user_id"),
         F.min_by("converted", "user_id").alias("converted"),
+        F.min("user_id").alias("user_id"),
     )
-    final_edges = finals.select(
-        "user_id",
-        F.size("path").cast("bigint").alias("step"),
-        F.element_at("path", -1).alias("src"),
-        F.when(F.col("converted"), F.lit(CONVERSION_STATE)).otherwise(F.lit(NULL_STATE)).alias("dst"),
-        "users",
-    )
-    inner_counts = inner.groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("n"), F.min(occurrence_key()).alias("_first")
-    )
-    final_counts = final_edges.groupBy("src", "dst").agg(
-        F.sum("users").alias("n"), F.min(occurrence_key()).alias("_first")
+    outcome = F.when(F.col("converted"), F.lit(CONVERSION_STATE)).otherwise(F.lit(NULL_STATE))
+    steps = inner.withColumn("users", F.lit(1).cast("bigint")).unionByName(
+        finals.select("user_id", "step", "src", outcome.alias("dst"), "users")
     )
-    return inner_counts.unionByName(final_counts)
+    return steps.groupBy("src", "dst").agg(F.sum("users").alias("n"), F.min(occurrence_key()).alias("_first"))
 
 
-def fit_shared_path(sequenced: DataFrame, paths: DataFrame, rows: DataFrame) -> MarkovFit:
+def fit_shared_path(sequenced: DataFrame, rows: DataFrame) -> MarkovFit:
     """Fit over all users with the shared-path outcome rule.
 
     ``rows`` are the model-input rows the revenue total is read from.
     """
-    merged = (
-        shared_path_steps(sequenced, paths)
-        .groupBy("src", "dst")
-        .agg(F.sum("n").alias("n"), F.min("_first").alias("_first"))
-        .select("src", "dst", "n", *_unpack_occurrence("_first"))
-    )
-    return MarkovFit(edges=materialize(transition_probabilities(merged)), revenue=revenue_of(rows))
+    return fit_counts(shared_path_counts(sequenced), revenue_of(rows))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Model labels used by the Markov against last-click chart.
@@ -119,23 +119,13 @@ def attribution_summary(comparison: DataFrame) -> DataFrame:
     )
 
 
-def attribution_share(results: dict[str, DataFrame]) -> DataFrame:
-    """(model, channel, value, share) for several per-channel results.
+def attribution_share(values: DataFrame) -> DataFrame:
+    """Add ``share`` to (model, channel, value): the fraction of the model's total.
 
-    ``results`` maps a model name to a (channel, value) table. The share is a
-    fraction of that model's total, NULL when the total is 0.
+    The share is NULL when the total is 0. There is one row per model and channel.
     """
-    long = reduce(
-        lambda a, b: a.unionByName(b),
-        [r.select(F.lit(name).alias("model"), "channel", "value") for name, r in results.items()],
-    )
-    totals = long.groupBy("model").agg(F.sum("value").alias("_total"))
-    return long.join(totals, "model").select(
-        "model",
-        "channel",
-        "value",
-        F.try_divide(F.col("value"), F.nullif(F.col("_total"), F.lit(0.0))).alias("share"),
-    )
+    total = F.sum("value").over(Window.partitionBy("model"))
+    return values.withColumn("share", F.try_divide(F.col("value"), F.nullif(total, F.lit(0.0))))
 
 
 def return_on_ad_spend(spend: DataFrame, comparison: DataFrame) -> DataFrame:
