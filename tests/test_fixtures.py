@@ -39,7 +39,7 @@ def test_session_boundaries(spark):
     ts = dt.datetime(2025, 1, 1, 11, 33, 0)
     rows.append((6, 2, ts, "a", "cpc", None, "click", None, ts))
     tp = spark.createDataFrame(rows, schema=TOUCHPOINTS)
-    for split in (HotUserSplit(enabled=False), HotUserSplit(rows_per_part=1, max_split_users=10)):
+    for split in (HotUserSplit(enabled=False), HotUserSplit(rows_per_part=1)):
         got = {
             r.event_id: (r.minutes_since_last_click, r.is_new_session)
             for r in sessions.session_starts(tp, split=split).collect()

@@ -64,14 +64,19 @@ MODEL_SOURCE_COLUMNS = [
 ]
 
 
+def known_touches(touchpoints: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Touches whose user and time are known, copies included; ordering removes those."""
+    known = touchpoints.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    return known.select(*(columns or MODEL_SOURCE_COLUMNS))
+
+
 def modelled_touches(touchpoints: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Touches the journey models use: one per event id, user and time known.
 
     The NULL filter sits below the de-duplication, so it is pushed into the
     Parquet scan; copies are identical rows, so the order does not matter.
     """
-    known = touchpoints.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-    return dedupe_touchpoints(known, columns or MODEL_SOURCE_COLUMNS)
+    return known_touches(touchpoints, columns).distinct()
 
 
 def clean_touchpoints(touchpoints: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import is_conversion, money_value, standard_channel, whole_minutes
-from touchcredit.operators.cleaning import modelled_touches
+from touchcredit.operators.cleaning import known_touches, modelled_touches
 from touchcredit.operators.ordering import (
     DEFAULT_SPLIT,
     HotUserSplit,
@@ -66,7 +66,7 @@ def sequenced_journeys(
     touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT, gap_minutes: int = 30
 ) -> DataFrame:
     """Every modelled touch with its position, neighbours and user outcome."""
-    return sequence_touches(all_model_input(touchpoints), gap_minutes=gap_minutes, split=split)
+    return sequence_touches(to_model_input(known_touches(touchpoints)), gap_minutes=gap_minutes, split=split)
 
 
 def mart_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
@@ -129,7 +129,7 @@ def distinct_channels(model_input: DataFrame) -> DataFrame:
 
 def all_user_paths(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
     """Per user: ``path`` of channels in order, ``converted``, ``max_value``."""
-    return user_channel_paths(all_model_input(touchpoints), split=split)
+    return user_channel_paths(to_model_input(known_touches(touchpoints)), split=split)
 
 
 def user_paths(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:

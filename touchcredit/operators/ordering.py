@@ -6,20 +6,17 @@ the touch before it, running counts. A window partitioned by ``user_id`` would
 send every touch of a user to one task, and the touch log has a shared device
 holding a large share of all rows. So ordering runs in two levels:
 
-1. Users with more rows than a threshold ("hot" users) are split into
-   contiguous time ranges (parts) of roughly ``rows_per_part`` rows each; every
-   other user is one part. A window over ``(user_id, part)`` numbers, lags and
-   counts inside each part, in parallel.
-2. One summary row per part of a hot user (row count, first and last touch,
+1. Very active users are cut into parts of about equally many touches, each a
+   contiguous stretch of the user's order; every other user is one part. The log is
+   shuffled once, by ``(user_id, part)``. Copies of a touch share both, so they are
+   removed there, and windows number, lag and count inside each part, in parallel.
+2. One summary row per part of a split user (row count, first and last touch,
    session openings, ...) goes through a second, small window over the parts
    of the user. It supplies the offsets that turn part-local results into
    user-wide ones, and these are joined back on ``(user_id, part)``.
 
-The hot-user table holds the ``max_split_users`` largest users with more than
-``rows_per_part`` rows, so its size is bounded by the setting whatever the
-data size; that proven bound is what makes the broadcast safe. Summary rows number about
-``rows / rows_per_part`` and at most ``max_parts_per_user`` per user, so the
-second window never sees event-sized data.
+Parts begin at touches drawn by hash, so a burst of touches within one second is cut like
+any other stretch.
 """
 
 from __future__ import annotations
@@ -29,10 +26,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchcredit.functions import DIRECT_CHANNEL, elapsed_micros, whole_minutes
+from touchcredit.functions import DIRECT_CHANNEL, whole_minutes
 
 _PART = "_part"
 
+# Touches drawn for each part: more draws make parts more even.
+_DRAWS_PER_PART = 32
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,60 +42,69 @@ def _as_col(c: Column | str) -> Column:
 class HotUserSplit:
     """How users with very many touches are cut into parts.
 
-    rows_per_part:   target rows per part of a split user; users with fewer
-                     rows are never split.
-    max_split_users: at most this many users are split (the largest ones),
-                     which bounds the broadcast list of split users.
-    max_parts_per_user: cap on parts per user; beyond it parts grow larger
-                     instead, so the second-level window over one user's
-                     parts never exceeds this many rows.
-    enabled:         ``False`` keeps every user whole (one window per user).
+    rows_per_part: touches in a part; users with fewer stay whole.
+    max_parts:     parts hold at least this fraction of the whole log (one in
+                   ``max_parts``), so all users together have about that many part
+                   starts at most, however large the log. They fit a broadcast.
+    enabled:       ``False`` keeps every user whole (one window per user).
     """
 
     rows_per_part: int = 20_000
-    max_split_users: int = 10_000
-    max_parts_per_user: int = 65_536
+    max_parts: int = 65_536
     enabled: bool = True
 
 
 DEFAULT_SPLIT = HotUserSplit()
 
 
+def part_starts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
+    """(user_id, starts) of users to split: the touches that open a new part, in order."""
+    share = F.ceil(F.count(F.lit(1)) / F.lit(split.max_parts))
+    rows = touches.agg(F.greatest(F.lit(split.rows_per_part), share)).scalar()
+    one_in = F.greatest(F.lit(1), F.floor(rows / F.lit(_DRAWS_PER_PART)))
+    drawn = (
+        touches.select("user_id", "event_time", "event_id")
+        .where(F.pmod(F.xxhash64("event_id"), one_in) == 0)
+        .distinct()
+    )
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy("event_time", "event_id"))
+    return (
+        drawn.withColumn("_place", place)
+        .where(F.col("_place") % F.ceil(rows / one_in) == 0)
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("event_time", "event_id"))).alias("_starts"))
+    )
+
+
+def _starts_up_to_touch(starts: Column) -> Column:
+    """How many of the sorted ``starts`` lie at or before the touch, by binary search."""
+    touch = F.struct("event_time", "event_id")
+
+    def advance(found: Column, step: Column) -> Column:
+        reached = found + step
+        fits = (reached <= F.size(starts)) & (F.get(starts, reached - 1) <= touch)
+        return F.when(fits, reached).otherwise(found)
+
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(24))))
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Add ``_part``: NULL for ordinary users, a time-range number for hot ones.
+    """Distinct touches with ``_part``, shuffled by user and part.
 
-    Parts follow time order: every touch of part ``k`` precedes (or ties in
-    time with, and then lies in the same part as) every touch of part ``k+1``.
+    ``_part`` is NULL for ordinary users and numbers the stretches of split ones: every
+    touch of part ``k`` precedes every touch of part ``k+1``.
     """
-    if not split.enabled:
-        return touches.withColumn(_PART, F.lit(None).cast("bigint"))
-    per_user = touches.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("event_time").alias("_t0"),
-        F.max("event_time").alias("_t1"),
-    )
-    parts = F.least(
-        F.ceil(F.col("_n") / F.lit(split.rows_per_part)), F.lit(split.max_parts_per_user)
-    )
-    span = elapsed_micros("_t0", "_t1")
-    # The largest users only, and at most max_split_users of them: a top-k
-    # whose size is fixed by the setting, never by the data.
-    hot = (
-        per_user.where(F.col("_n") > F.lit(split.rows_per_part))
-        .orderBy(F.col("_n").desc(), F.col("user_id"))
-        .limit(split.max_split_users)
-        .select(
-            "user_id",
-            "_t0",
-            (F.floor(span / parts) + F.lit(1)).cast("bigint").alias("_width"),
+    if split.enabled:
+        starts = F.col("_starts")
+        parted = (
+            touches.join(F.broadcast(part_starts(touches, split)), "user_id", "left")
+            .withColumn(_PART, F.when(starts.isNotNull(), _starts_up_to_touch(starts)))
+            .drop("_starts")
         )
-    )
-    offset = elapsed_micros("_t0", "event_time")
-    return (
-        touches.join(F.broadcast(hot), "user_id", "left")
-        .withColumn(_PART, F.floor(offset / F.col("_width")).cast("bigint"))
-        .drop("_t0", "_width")
-    )
+    else:
+        parted = touches.withColumn(_PART, F.lit(None).cast("int"))
+    return parted.repartition("user_id", _PART).distinct()
 
 
 def sequence_touches(
@@ -109,8 +118,8 @@ def sequence_touches(
 ) -> DataFrame:
     """Annotate each touch with its place in its user's ordered journey.
 
-    ``touches`` needs ``user_id``, ``event_time`` and ``event_id`` (all set),
-    one row per touch. ``channel``, ``conversion`` (boolean) and ``value``
+    ``touches`` needs ``user_id``, ``event_time`` and ``event_id`` (all set);
+    equal rows are copies and count once. ``channel``, ``conversion`` (boolean) and ``value``
     (a number, no NULL) may be column names or expressions. Added columns:
 
     seq                       1-based position in the user's order
@@ -126,13 +135,12 @@ def sequence_touches(
     last_non_direct           channel of the latest touch up to and including
                               this one whose channel is not 'direct'
 
-    Unused columns are pruned by the optimizer, so callers pay only for what
-    they read.
+    Unused annotations are pruned by the optimizer. Columns of ``touches`` are not, as
+    copies are told by all of them, so callers pass only what they read.
     """
-    base = touches.withColumns(
+    parted = with_user_parts(touches, split).withColumns(
         {"_ch": _as_col(channel), "_cv": _as_col(conversion), "_val": _as_col(value)}
     )
-    parted = with_user_parts(base, split)
     order = ["event_time", "event_id"]
     in_part = Window.partitionBy("user_id", _PART)
     w1 = in_part.orderBy(*order)
@@ -286,10 +294,9 @@ def user_channel_paths(
     result holds one array per user, so a single very active user still ends
     up as one (long) row, which is what a path is.
     """
-    base = touches.withColumns(
+    parted = with_user_parts(touches, split).withColumns(
         {"_ch": _as_col(channel), "_cv": _as_col(conversion), "_val": _as_col(value)}
     )
-    parted = with_user_parts(base, split)
     frags = parted.groupBy("user_id", _PART).agg(
         F.sort_array(F.collect_list(F.struct("event_time", "event_id", "_ch"))).alias("_items"),
         F.max("_cv").alias("converted"),

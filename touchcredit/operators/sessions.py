@@ -17,7 +17,7 @@ from touchcredit.functions import (
     standard_campaign,
     standard_channel,
 )
-from touchcredit.operators.cleaning import TOUCH_COLUMNS, modelled_touches
+from touchcredit.operators.cleaning import TOUCH_COLUMNS, known_touches
 from touchcredit.operators.ordering import DEFAULT_SPLIT, HotUserSplit, sequence_touches
 
 SESSION_LAYER_COLUMNS = [
@@ -48,14 +48,14 @@ def sequenced_touches(
     split: HotUserSplit = DEFAULT_SPLIT,
     columns: list[str] = STAGED_COLUMNS,
 ) -> DataFrame:
-    """Modelled touches annotated by ``sequence_touches``.
+    """Touches of known users annotated by ``sequence_touches``.
 
     ``columns`` are the raw columns carried through de-duplication; a
     ``distinct`` cannot be pruned afterwards, so callers name only what they
     read. Without ``source`` and ``interaction`` the channel and conversion
     annotations are not available.
     """
-    touches = modelled_touches(touchpoints, columns)
+    touches = known_touches(touchpoints, columns)
     has_outcome = "source" in columns and "interaction" in columns
     return sequence_touches(
         touches,
