@@ -12,7 +12,8 @@ border. With that rule every prefix of a text has exactly one path, which is the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +25,8 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 CACHED_WORDS = 400_000
-#: Marks strings that begin a piece but are none.
-PREFIX = -1
+#: Stands for the id of a string that is no piece.
+NO_PIECE = -1
 
 
 class PieceTransducer:
@@ -59,11 +60,15 @@ class PieceTransducer:
         # Without pieces that go on past a word's end, words can be encoded one by one.
         whole = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.arcs)
         self._words = re.compile("(?s).+" if whole else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        for piece in list(self.arcs):
-            for end in range(1, len(piece)):
-                self.arcs.setdefault(piece[:end], PREFIX)
-        self._may_follow: dict[tuple[str, str], bool] = {}
-        self._cache = _Words(self)
+        # States reached by reading characters; "" lists the pieces read on the way, longest first.
+        self.states: dict = {"": ()}
+        for piece in sorted(self.arcs):
+            state = self.states
+            for char in piece:
+                state = state.setdefault(char, {"": state[""]})
+            state[""] = (piece, *state[""])
+        self._cache = _Known(self.shortest_path)
+        self._follows = _Known(self.may_follow)
 
     def normalise(self, text: str) -> str:
         """Spaces as the model's own mark, with one more in front."""
@@ -71,8 +76,9 @@ class PieceTransducer:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text."""
-        if len(self._cache) > CACHED_WORDS:
-            self._cache.clear()
+        for known in (self._cache, self._follows):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         words = self._words.findall(self.normalise(text))
         return np.frombuffer(b"".join(map(self._cache.__getitem__, words)), dtype=np.int32)
 
@@ -81,25 +87,26 @@ class PieceTransducer:
         text = b"".join(map(self.surfaces.__getitem__, ids.tolist())).decode("utf-8", "replace")
         return text[1:] if self.leading_space and text.startswith(" ") else text
 
-    def shortest_path(self, word: str) -> list[int]:
-        """Compose one normalised word with the transducer and take the lightest path."""
+    def shortest_path(self, word: str) -> bytes:
+        """Compose one normalised word with the transducer; the ids on the lightest path, as bytes."""
         path = self._only_path(word) if self.merges else self._lightest_path(word)
-        out = []
+        out = array("i")
         for arc in path:
-            i = self.arcs.get(arc, PREFIX)
-            out += [i] if i != PREFIX else [self.byte_ids[b] for b in arc.encode("utf-8", "replace")]
-        return out
-
-    def _arcs_from(self, word: str, begin: int) -> list[str]:
-        """Pieces that the word has at a position, shortest first, or its bare character."""
-        found = []
-        for end in range(begin + 1, len(word) + 1):
-            i = self.arcs.get(word[begin:end])
-            if i is None:
+            i = self.arcs.get(arc, NO_PIECE)
+            if i != NO_PIECE:
+                out.append(i)
+            else:
+                out.extend(self.byte_ids[b] for b in arc.encode("utf-8", "replace"))
+        return out.tobytes()
+
+    def _arcs_from(self, word: str, begin: int) -> tuple[str, ...]:
+        """Pieces that the word has at a position, longest first, or its bare character."""
+        state = self.states
+        for char in word[begin:]:
+            if char not in state:
                 break
-            if i != PREFIX:
-                found.append(word[begin:end])
-        return found or [word[begin : begin + 1]]
+            state = state[char]
+        return state[""] or (word[begin : begin + 1],)
 
     def _lightest_path(self, word: str) -> list[str]:
         """Relax the arcs position by position; bytes weigh more than any piece."""
@@ -107,8 +114,8 @@ class PieceTransducer:
         for begin in range(len(word)):
             single = word[begin]
             for arc in {single, *self._arcs_from(word, begin)}:
-                i = self.arcs.get(arc, PREFIX)
-                weight = best[begin][0] + (self.weights[i] if i != PREFIX else self.unknown_weight)
+                i = self.arcs.get(arc, NO_PIECE)
+                weight = best[begin][0] + (self.weights[i] if i != NO_PIECE else self.unknown_weight)
                 if weight < best[begin + len(arc)][0]:
                     best[begin + len(arc)] = (weight, arc)
         path, end = [], len(word)
@@ -120,16 +127,13 @@ class PieceTransducer:
     def _only_path(self, word: str) -> list[str]:
         """Follow allowed arcs, longest first; a position that leads nowhere is left for good."""
         at, last, path = 0, "", []
-        choices, closed = [self._arcs_from(word, 0)], set()
+        choices, closed = [iter(self._arcs_from(word, 0))], set()
         while at < len(word):
-            arcs = choices[-1]
-            while arcs:
-                arc = arcs.pop()
-                if at + len(arc) not in closed and (not last or self.may_follow(last, arc)):
+            for arc in choices[-1]:
+                if self._follows[last, arc] and at + len(arc) not in closed:
                     path.append(arc)
                     at, last = at + len(arc), arc
-                    if at < len(word):
-                        choices.append(self._arcs_from(word, at))
+                    choices.append(iter(self._arcs_from(word, at)))
                     break
             else:
                 choices.pop()
@@ -138,20 +142,15 @@ class PieceTransducer:
                 last = path[-1] if path else ""
         return path
 
-    def may_follow(self, left: str, right: str) -> bool:
+    def may_follow(self, pair: tuple[str, str]) -> bool:
         """Whether merging the characters of both pieces ends in exactly these two."""
-        known = self._may_follow.get((left, right))
-        if known is None:
-            if len(self._may_follow) > CACHED_WORDS:
-                self._may_follow.clear()
-            known = self._may_follow[left, right] = self._merge(left + right) == [left, right]
-        return known
+        return not pair[0] or self._merge("".join(pair)) == [*pair]
 
     def _merge(self, text: str) -> list[str]:
         parts = list(text)
         while len(parts) > 1:
-            joined = [self.arcs.get(a + b, PREFIX) for a, b in zip(parts, parts[1:])]
-            found = [(self.weights[i], at) for at, i in enumerate(joined) if i != PREFIX]
+            joined = [self.arcs.get(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+            found = [(self.weights[i], at) for at, i in enumerate(joined) if i != NO_PIECE]
             if not found:
                 break
             at = min(found)[1]
@@ -159,16 +158,15 @@ class PieceTransducer:
         return parts
 
 
-class _Words(dict):
-    """Encoded words as bytes, filled on demand."""
+class _Known(dict):
+    """Results of a function by argument, filled on demand."""
 
-    def __init__(self, transducer: PieceTransducer):
-        self.transducer = transducer
+    def __init__(self, function: Callable):
+        self.function = function
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.transducer.shortest_path(word), dtype=np.int32).tobytes()
-        self[word] = ids
-        return ids
+    def __missing__(self, key):
+        self[key] = result = self.function(key)
+        return result
 
 
 @lru_cache(maxsize=1)
