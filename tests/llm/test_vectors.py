@@ -54,6 +54,21 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert vector_graph.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_links_across_many_shards_are_found_once(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD_ROWS", 50)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(4000, 32))
+    x[2000:] = x[:2000] + rng.normal(scale=0.42, size=(2000, 32))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    rows = [(i, v.tolist(), "c") for i, v in enumerate(x)]
+    result = vector_graph.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = np.array([r.n_links for r in sorted(result)])
+    assert links.sum() > 1000 and (found <= links).all()
+    assert found.sum() >= 0.93 * links.sum()
+    assert abs(result[0].recall - found.sum() / links.sum()) < 0.04
+
+
 def test_connected_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 200), (7, 7)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

@@ -21,7 +21,7 @@ def matrix(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def pick_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """``count`` vectors at most, picked by hash, so reruns pick the same."""
-    rows = vectors.select("vector").orderBy(F.xxhash64("vector", F.lit("pivot")), "vector").limit(count).collect()
+def pick_pivots(vectors: DataFrame, count: int, draw: int = 0) -> np.ndarray:
+    """``count`` vectors at most, picked by hash, so reruns pick the same; each ``draw`` picks others."""
+    rows = vectors.select("vector").orderBy(F.xxhash64("vector", F.lit("pivot"), *[F.lit(draw)] * (draw > 0)), "vector").limit(count).collect()
     return np.array([list(row[0]) for row in rows], dtype=np.float64)
