@@ -51,10 +51,23 @@ def test_near_duplicates_on_odd_rows(odd_documents, no_documents):
     assert all(r.kept and r.component_id is None for r in rows if r.doc_id is None)
     left = circulant_minhash.drop_near_duplicates(odd_documents, 3, 85)
     assert left.columns == odd_documents.columns
-    assert Counter(r.doc_id for r in left.collect()) == {i: 1 for i in (1, 3, 4, 5, 6, 8, 10, 11)} | {None: 2}
+    assert Counter(r.doc_id for r in left.collect()) == {i: 1 for i in (1, 3, 4, 5, 6, 8, 10)} | {11: 2, None: 1}
     assert circulant_minhash.near_duplicates(no_documents).count() == 0
 
 
+def test_rows_are_told_apart_by_id_and_text(spark):
+    base = [f"w{i}" for i in range(40)]
+    a, b, c = (" ".join(f"{name}{w}" for w in base) for name in "abc")
+    rows = [(1, a), (1, b), (1, b + " end"), (2, b), (3, a + " end"), (3, c), (3, c), (None, c), (None, "d" + a), (None, "d" + a), (None, "only here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = sorted(map(tuple, circulant_minhash.drop_near_duplicates(docs).collect()), key=str)
+    texts = Counter(text.removesuffix(" end") for _, text in left)
+    assert texts == {a: 1, b: 1, c: 1, "only here": 1}
+    assert Counter(i for i, _ in left) == {1: 2, 3: 1, None: 1}
+    components = {(r.doc_id, r.component_id) for r in circulant_minhash.near_duplicates(docs).collect()}
+    assert components == {(1, 1), (2, 1), (3, 1), (3, 3), (None, None)}
+
+
 def expected_lines(rows):
     def key(line):
         return line.strip(WHITESPACE).translate(LOWER)

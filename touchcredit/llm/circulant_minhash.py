@@ -116,50 +116,61 @@ def _compare(pdf: pd.DataFrame, shingle: int, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": node[away], "b": node[roots][away]}).drop_duplicates()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
-
-    Words are split at ASCII white space, A-Z in lower case. Fewer words than ``shingle``
-    make one shingle. Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
-    ``doc_id`` that can be reached over links), ``kept`` (whether that is its own id) and
-    ``text_hash``, Spark's ``xxhash64`` of the text.
+def _grouped(docs: DataFrame, shingle: int, percent: int, which: str = "true") -> tuple[DataFrame, DataFrame]:
+    """Profiles of all rows, and the distinct sets of those that meet ``which``, each with its group.
 
-    Defined cases: null, empty and blank texts link with nothing; rows that repeat a
-    ``doc_id`` are judged by their own texts; rows without a ``doc_id`` link with nothing,
-    have no component and are kept; other columns are ignored; an empty table gives an empty result.
+    A set's ``first`` is its smallest row, as ``unnamed, doc_id, text_hash``: rows without a
+    ``doc_id`` come last. ``group`` is a number without further meaning.
     """
     bands = bands_for(percent)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         return _compare(block, shingle, percent)
 
-    profiles = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(partial(_profiles, shingle=shingle, bands=bands), _PROFILE)
-        .checkpoint()
-    )
-    # Equal sets are one node from here on, named by their smallest document.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    profiles = texts.mapInArrow(partial(_profiles, shingle=shingle, bands=bands), _PROFILE).checkpoint()
+    # Equal sets are one node from here on. Ids can repeat, so nodes get numbers of their own.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     sets = (
-        profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        profiles.where(f"n_shingles > 0 AND ({which})")
         .groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("size"), F.any_value("bands").alias("bands"))
+        .agg(F.min(row).alias("first"), F.max("n_shingles").alias("size"), F.any_value("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
     hashes = sets.select("node", F.explode("bands").alias("band"))
-    buckets = hashes.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    candidates = hashes.join(buckets.where("first < last"), "band").where("node != first").select("node", "first")
+    buckets = hashes.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most"))
+    candidates = hashes.join(buckets.where("least < most"), "band").where("node != least").select("node", "least")
     groups = connected_components(candidates).withColumnRenamed("component", "group")
+    compared = sets.select("node", "size", "first.doc_id", "first.text_hash").join(groups, "node")
+    # One row's text stands for its set, however often the row is repeated.
+    same = F.col("t.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("t.text_hash") == F.col("c.text_hash"))
+    shown = texts.alias("t").join(compared.alias("c"), same).groupBy("node").agg(F.any_value("text").alias("text"))
     links = (
-        docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
-        .where("text IS NOT NULL")
-        .join(_blocks(sets.select("node", "size").join(groups, "node")), "node")
+        shown.join(_blocks(compared), "node")
         .groupBy("group", "i", "j")
         .applyInPandas(compare, "a long, b long")
     )
-    components = sets.join(connected_components(links), "node", "left").select(
-        "set_a", "set_b", F.coalesce("component", "node").alias("component")
-    )
+    components = connected_components(links).withColumnRenamed("component", "group")
+    return profiles, sets.join(components, "node", "left").select("set_a", "set_b", "first", F.coalesce("group", "node").alias("group"))
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Words are split at ASCII white space, A-Z in lower case. Fewer words than ``shingle``
+    make one shingle. Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest
+    ``doc_id`` that can be reached over links), ``kept`` (whether that is its own id) and
+    ``text_hash``, Spark's ``xxhash64`` of the text.
+
+    Defined cases: null, empty and blank texts link with nothing; rows that repeat a
+    ``doc_id`` are judged by their own texts; rows without a ``doc_id`` link with nothing,
+    have no component and are kept; other columns are ignored; an empty table gives an empty result.
+    """
+    profiles, sets = _grouped(docs, shingle, percent, "doc_id IS NOT NULL")
+    smallest = sets.groupBy("group").agg(F.min("first.doc_id").alias("component"))
+    components = sets.join(smallest, "group").select("set_a", "set_b", "component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
         profiles.join(components, ["set_a", "set_b"], "left")
@@ -185,9 +196,14 @@ def _blocks(sized: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: one stays of each group, as it came.
 
-    Rows without a ``doc_id`` all stay.
+    Rows are told apart by ``doc_id`` and text, so different texts under one id are judged
+    each by itself, and so are rows without an id. Of a group the smallest id stays, and a row
+    without one only if no other has any. Blank texts have no near copies.
     """
-    kept = near_duplicates(docs, shingle, percent).where("kept AND doc_id IS NOT NULL").select("doc_id", "text_hash")
+    profiles, sets = _grouped(docs, shingle, percent)
+    firsts = sets.groupBy("group").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
+    kept = firsts.unionByName(profiles.where("n_shingles = 0").select("doc_id", "text_hash"))
     marked = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
-    one = marked.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
-    return one.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_hash") == F.col("k.text_hash"))
+    one = marked.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return one.select(docs.columns)
