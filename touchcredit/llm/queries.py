@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of corpus tables, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds ``documents.parquet`` (``doc_id, text, lang, source, n_chars``),
-``labels.parquet`` (``doc_id, quality``) and ``embeddings.parquet`` (``vec_id, embedding``).
+``labels.parquet`` (``doc_id, quality``), ``embeddings.parquet`` (``vec_id, embedding``) and
+``pages.parquet`` (``page_id, url, html``).
 Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -22,6 +23,7 @@ from touchcredit.llm import (
     token_store,
     vector_graph,
     voronoi_topk,
+    web_archive,
 )
 from touchcredit.llm.vectors import is_usable
 
@@ -110,3 +112,11 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = token_store.write_tokens(_table(spark, tables_dir, "documents"), folder, tokenizer, END_ID)
     tokens = token_store.read_tokens(spark, files, folder)
     return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files, index them, and read every record back by the index."""
+    folder = shared_folder(spark)
+    index = web_archive.merge_index(web_archive.write_archives(_table(spark, tables_dir, "pages"), folder))
+    records = web_archive.read_archives(index, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_order")
