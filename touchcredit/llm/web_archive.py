@@ -281,6 +281,8 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                     rows = []
             yield _batch(rows, schema)
 
-    places = index.select("path", "offset", "length", "url_order").repartition("path").sortWithinPartitions("path", "offset")
+    # A few bytes here stand for a whole record, so a given number keeps Spark from joining partitions.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = index.select("path", "offset", "length", "url_order").repartition(tasks, "path").sortWithinPartitions("path", "offset")
     records = places.mapInArrow(read, _RECORD)
     return records.withColumn("captured", F.timestamp_micros("captured")).withColumnRenamed("captured", "captured_at")
