@@ -12,7 +12,7 @@ import re
 
 from touchcredit.schemas import TOUCHPOINTS
 
-_TOUCH = re.compile(r"^(?P<channel>[^($]+?)(?:\(\$(?P<value>[0-9.]+)\))?$")
+_TOUCH = re.compile(r"^(?P<channel>.+?)(?:\(\$(?P<value>[0-9.]+)\))?$")
 START = dt.datetime(2025, 1, 1, 8, 0, 0)
 
 

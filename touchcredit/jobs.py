@@ -286,15 +286,15 @@ def _mart_fit(spark: SparkSession, tables_dir: str) -> markov.MarkovFit:
 
 
 def journey_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return markov.journey_steps(_mart_sequenced(spark, tables_dir))
+    return markov.named(markov.journey_steps(_mart_sequenced(spark, tables_dir)))
 
 
 def transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return markov.transition_counts(markov.journey_steps(_mart_sequenced(spark, tables_dir)))
+    return markov.named(markov.transition_counts(markov.journey_steps(_mart_sequenced(spark, tables_dir))))
 
 
 def transition_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _mart_fit(spark, tables_dir).edges.select("src", "dst", "n", "p")
+    return markov.named(_mart_fit(spark, tables_dir).edges.select("src", "dst", "n", "p"))
 
 
 def removal_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:

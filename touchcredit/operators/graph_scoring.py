@@ -8,7 +8,6 @@ executors need nothing but pandas and NumPy installed.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +16,18 @@ import pandas as pd
 START_STATE = "(start)"
 CONVERSION_STATE = "(conversion)"
 NULL_STATE = "(null)"
+ENDS = (CONVERSION_STATE, NULL_STATE)
+
+# Up to this many states, one matrix of all of them (72 MB) is the fastest way.
+MATRIX_STATES = 3_000
+# Numbers that one pass of the solver holds: edges times unknown vectors solved at a time.
+PASS_NUMBERS = 2_000_000
+_SMALLEST_CHANGE = 2e-15
+
+
+def channel_states(edges: pd.DataFrame) -> list[str]:
+    """The states that stand for channels, in a fixed order."""
+    return sorted(set(edges["src"]) - {START_STATE, *ENDS})
 
 
 def acyclic_probability(edges: pd.DataFrame) -> float:
@@ -62,62 +73,126 @@ def acyclic_probability(edges: pd.DataFrame) -> float:
     return done[START_STATE]
 
 
-def _system(edges: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """States, their transitions to each other and their chance of converting at once."""
-    states = sorted((set(edges["src"]) | set(edges["dst"]) | {START_STATE}) - {CONVERSION_STATE, NULL_STATE})
-    index = {s: k for k, s in enumerate(states)}
-    q, r = np.zeros((len(states), len(states))), np.zeros(len(states))
-    for src, dst, p in zip(edges["src"], edges["dst"], edges["p"]):
-        if dst == CONVERSION_STATE:
-            r[index[src]] += p
-        elif dst != NULL_STATE:
-            q[index[src], index[dst]] += p
-    return states, q, r
-
-
-def absorption(edges: pd.DataFrame) -> dict[str, float]:
-    """Exact chance that a walk from each state ever reaches '(conversion)'."""
-    states, q, r = _system(edges)
-    return dict(zip(states, np.linalg.solve(np.eye(len(states)) - q, r).tolist()))
+def acyclic_removals(edges: pd.DataFrame, channels: list[str | None]) -> list[float]:
+    """Loop-discarding probability without each channel; None removes nothing."""
+    kept = (edges if c is None else edges[(edges["src"] != c) & (edges["dst"] != c)] for c in channels)
+    return [acyclic_probability(e) for e in kept]
 
 
-def _graph(edges: Iterable[dict]) -> pd.DataFrame:
-    return pd.DataFrame(list(edges), columns=["src", "dst", "p", "first_user_id", "first_step"])
+class Walk:
+    """A walk through the graph, and the chance that it ever reaches chosen states.
 
+    Steps from a state to itself change nothing about where a walk gets to, so they are
+    left out and the others scaled up. Chances solve ``x = step(x)`` with the chosen state
+    fixed at 1. Nothing larger than the edges, times the targets solved at once, is held.
+    """
 
-def score_acyclic(tasks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Loop-discarding probability of each scenario; NULL removes nothing."""
-    for frame in tasks:
-        for scenarios, graph in zip(frame["scenarios"], frame["graph"]):
-            edges = _graph(graph)
-            kept = [edges if c is None else edges[(edges["src"] != c) & (edges["dst"] != c)] for c in scenarios]
-            yield pd.DataFrame({"removed": list(scenarios), "probability": [acyclic_probability(e) for e in kept]})
-
-
-def exact_removals(edges: pd.DataFrame) -> dict[str | None, float]:
-    """Exact chance of converting for the base graph (None) and without each state.
-
-    With ``visits[a, b]`` the expected visits to b from a, a walk converts by way of state
-    c with probability ``visits[start, c] / visits[c, c]`` times c's own chance. Removing c
-    takes exactly that away.
+    def __init__(self, edges: pd.DataFrame):
+        self.states = pd.Index(sorted({START_STATE, *ENDS, *edges["src"], *edges["dst"]}))
+        src, dst = self.states.get_indexer(edges["src"]), self.states.get_indexer(edges["dst"])
+        moves = src != dst
+        n = len(self.states)
+        # An edge without weight from every state to itself leaves no state without a row.
+        src, dst = np.concatenate((src[moves], np.arange(n))), np.concatenate((dst[moves], np.arange(n)))
+        p = np.concatenate((edges["p"].to_numpy(dtype=float)[moves], np.zeros(n)))
+        order = np.argsort(src, kind="stable")
+        self.dst, p = dst[order], p[order]
+        self.begins = np.searchsorted(src[order], np.arange(n))
+        leaving = np.add.reduceat(p, self.begins)
+        self.p = p / np.repeat(np.where(leaving > 0, leaving, 1.0), np.diff(np.append(self.begins, len(p))))
+
+    def step(self, x: np.ndarray) -> np.ndarray:
+        """Expected value of ``x`` after one move from each state."""
+        return np.add.reduceat(self.p[:, None] * x[self.dst], self.begins, axis=0)
+
+    def reaching(self, targets: list[str]) -> np.ndarray:
+        """Chance of ever reaching each target (columns) from each state (rows)."""
+        at_once = max(1, PASS_NUMBERS // len(self.p))
+        places = self.states.get_indexer(targets)
+        parts = [self._solve(places[i : i + at_once]) for i in range(0, len(places), at_once)]
+        return np.concatenate(parts, axis=1) if parts else np.empty((len(self.states), 0))
+
+    def _solve(self, targets: np.ndarray) -> np.ndarray:
+        fixed = (targets, np.arange(len(targets)))
+
+        def walk_on(x: np.ndarray) -> np.ndarray:
+            out = self.step(x)
+            out[fixed] = 0.0
+            return out
+
+        arrived = np.zeros((len(self.states), len(targets)))
+        arrived[fixed] = 1.0
+        x = np.zeros_like(arrived)
+        change, before = arrived, np.inf
+        # Until rounding is all that is left: a correction for what one step still changes,
+        # then that step. Steps alone would converge as well, only slower.
+        while (size := np.abs(change).max()) > _SMALLEST_CHANGE and (size > 100 * _SMALLEST_CHANGE or size < before / 2):
+            x = np.clip(x + _correction(walk_on, change), 0.0, 1.0)
+            x = walk_on(x) + arrived
+            change, before = walk_on(x) + arrived - x, size
+        return x
+
+
+def _correction(walk_on, missing: np.ndarray, rounds: int = 40) -> np.ndarray:
+    """Approximate ``x = walk_on(x) + missing`` by biconjugate gradients, each column for itself."""
+
+    def dot(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->j", u, v)
+
+    def ratio(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        return np.divide(u, v, out=np.zeros_like(u), where=np.abs(v) > 1e-200)
+
+    best = x = np.zeros_like(missing)
+    direction = rest = missing
+    weight = dot(missing, missing)
+    least = goal = np.abs(missing).max(axis=0)
+    for _ in range(rounds):
+        moved = direction - walk_on(direction)
+        alpha = ratio(weight, dot(missing, moved))
+        half = rest - alpha * moved
+        turned = half - walk_on(half)
+        omega = ratio(dot(turned, half), dot(turned, turned))
+        x = x + alpha * direction + omega * half
+        rest = half - omega * turned
+        size = np.abs(rest).max(axis=0)
+        best, least = np.where(size < least, x, best), np.fmin(size, least)
+        if (least <= np.maximum(1e-12 * goal, _SMALLEST_CHANGE / 4)).all() or not np.isfinite(size).all():
+            break
+        before, weight = weight, dot(missing, rest)
+        direction = rest + ratio(weight, before) * ratio(alpha, omega) * (direction - omega * moved)
+    return best
+
+
+def _reached_by_matrix(walk: Walk) -> np.ndarray:
+    """Chance of reaching each state from '(start)': expected visits, over those once there."""
+    n = len(walk.states)
+    moves = np.zeros((n, n))
+    np.add.at(moves, (np.repeat(np.arange(n), np.diff(np.append(walk.begins, len(walk.p)))), walk.dst), walk.p)
+    visits = np.linalg.inv(np.eye(n) - moves)  # every journey ends, so no walk goes on for ever
+    return visits[walk.states.get_loc(START_STATE)] / np.diag(visits)
+
+
+def exact_removals(edges: pd.DataFrame, channels: list[str | None], matrix_states: int = MATRIX_STATES) -> list[float]:
+    """Exact chance of converting without each channel, loops included; None removes nothing.
+
+    A walk converts by way of a channel with the chance of ever reaching it times the
+    channel's own chance of converting. Removing the channel takes exactly that away. Graphs
+    of more than ``matrix_states`` states are solved channel by channel from their edges.
     """
-    states, q, r = _system(edges)
-    visits = np.linalg.inv(np.eye(len(states)) - q)  # every journey ends, so no walk goes on for ever
-    chance = visits @ r
-    start = states.index(START_STATE)
-    through = visits[start] / np.diag(visits) * chance
-    return {None: float(chance[start])} | {s: float(chance[start] - through[k]) for k, s in enumerate(states) if k != start}
-
-
-def score_exact(tasks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Exact probability of each scenario; NULL removes nothing."""
-    for frame in tasks:
-        for scenarios, graph in zip(frame["scenarios"], frame["graph"]):
-            values = exact_removals(_graph(graph))
-            yield pd.DataFrame({"removed": list(scenarios), "probability": [values[c] for c in scenarios]})
-
-
-def state_probabilities(pdf: pd.DataFrame) -> pd.DataFrame:
-    values = absorption(pdf)
-    states = sorted(set(pdf["src"]))
-    return pd.DataFrame({"state": states, "probability": [values.get(s, 0.0) for s in states]})
+    walk = Walk(edges)
+    chance = pd.Series(walk.reaching([CONVERSION_STATE])[:, 0], walk.states)
+    removed = [c for c in channels if c is not None]
+    if len(walk.states) <= matrix_states:
+        reached = _reached_by_matrix(walk)[walk.states.get_indexer(removed)]
+    else:
+        reached = walk.reaching(removed)[walk.states.get_loc(START_STATE)]
+    through = dict(zip(removed, reached * chance[removed].to_numpy())) | {None: 0.0}
+    return [float(chance[START_STATE] - through[c]) for c in channels]
+
+
+def state_probabilities(edges: pd.DataFrame) -> pd.DataFrame:
+    """Exact chance of converting from every state that is left again."""
+    walk = Walk(edges)
+    chance = pd.Series(walk.reaching([CONVERSION_STATE])[:, 0], walk.states)
+    states = sorted(set(edges["src"]))
+    return pd.DataFrame({"state": states, "probability": chance[states].to_numpy()})

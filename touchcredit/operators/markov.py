@@ -18,21 +18,25 @@ Two ways to score a graph:
   It is independent of numbering, and every effect lies in [0, 1].
 
 Everything event-sized (steps, counts) is Spark aggregation. Only the fitted
-graph, one row per edge, reaches Python: each removal scenario is one
-``applyInPandas`` group scored by NumPy on an executor.
+graph, one row per edge, reaches Python: each ``applyInPandas`` group is a copy of the
+graph on which one task scores a share of the removals.
+
+In the graph, a channel spelled like a journey state, such as '(null)', carries a prefix
+that tells it apart (``channel_state``). Results show channels by their own names.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.functions import CONVERSION_STATE, NULL_STATE, START_STATE
 from touchcredit.operators import graph_scoring
-from touchcredit.operators.graph_scoring import score_acyclic, score_exact, state_probabilities
+from touchcredit.operators.graph_scoring import acyclic_removals, channel_states, exact_removals, state_probabilities
 from touchcredit.operators.ordering import DEFAULT_SPLIT, HotUserSplit, sequence_touches
 
 # Ship the scorers with each task instead of importing this package on executors.
@@ -42,8 +46,28 @@ SPECIAL_STATES = (START_STATE, CONVERSION_STATE, NULL_STATE)
 ACYCLIC = "acyclic"
 EXACT = "exact"
 
-# Removal scenarios that one task scores at a time.
-SCENARIOS_PER_TASK = 64
+# Removals that one task scores on its copy of the graph.
+REMOVALS_PER_TASK = {ACYCLIC: 64, EXACT: 256}
+
+_CHANNEL = "channel:"
+
+
+def channel_state(channel: Column | str) -> Column:
+    """The graph's state for a channel: its name, told apart from the journey states."""
+    name = F.col(channel) if isinstance(channel, str) else channel
+    taken = name.isin(*SPECIAL_STATES) | name.startswith(_CHANNEL)
+    return F.when(taken, F.concat(F.lit(_CHANNEL), name)).otherwise(name)
+
+
+def state_name(state: str) -> Column:
+    """What a state is called in results: the channel's own name."""
+    name = F.substring(F.col(state), F.lit(len(_CHANNEL) + 1), F.lit(2**31 - 1))
+    return F.when(F.startswith(F.col(state), F.lit(_CHANNEL)), name).otherwise(F.col(state))
+
+
+def named(states: DataFrame) -> DataFrame:
+    """Steps, edges or scenarios with states shown by name."""
+    return states.withColumns({c: state_name(c) for c in ("src", "dst") if c in states.columns})
 
 
 # --------------------------------------------------------------------------
@@ -67,14 +91,14 @@ def touch_steps() -> F.Column:
     seq = F.col("seq")
     into = F.struct(
         (seq - 1).cast("bigint").alias("step"),
-        F.coalesce(F.col("previous_channel"), F.lit(START_STATE)).alias("src"),
-        F.col("channel").alias("dst"),
+        F.coalesce(channel_state("previous_channel"), F.lit(START_STATE)).alias("src"),
+        channel_state("channel").alias("dst"),
     )
     final = F.when(
         seq == F.col("user_touches"),
         F.struct(
             seq.cast("bigint").alias("step"),
-            F.col("channel").alias("src"),
+            channel_state("channel").alias("src"),
             F.when(F.col("user_converted"), F.lit(CONVERSION_STATE))
             .otherwise(F.lit(NULL_STATE))
             .alias("dst"),
@@ -164,7 +188,7 @@ def removal_scenarios(edges: DataFrame) -> DataFrame:
     ).scalar()
     scenarios = F.concat(F.array(F.lit(None).cast("string")), names)
     cut = (F.col("src") == F.col("removed")) | (F.col("dst") == F.col("removed"))
-    return edges.select(F.explode(scenarios).alias("removed"), "*").select(
+    cuts = edges.select(F.explode(scenarios).alias("removed"), "*").select(
         "removed",
         "src",
         "dst",
@@ -172,27 +196,36 @@ def removal_scenarios(edges: DataFrame) -> DataFrame:
         "first_user_id",
         "first_step",
     )
+    return named(cuts).withColumn("removed", state_name("removed"))
 
 
-def conversion_probability(edges: DataFrame, method: str = ACYCLIC) -> DataFrame:
+def conversion_probability(edges: DataFrame, method: str = ACYCLIC, graph: str | None = None) -> DataFrame:
     """(removed, probability) per scenario; ``removed`` is NULL for the base.
 
-    Every task gets the fitted graph once and a share of the channels to remove, so
-    nothing grows with channels times edges. The exact method solves the graph once per
-    task and derives every removal from that solution.
+    ``edges`` may hold several graphs, told apart by the column ``graph``, which is then
+    kept. A task gets one graph's edges and scores its share of the removals, so the tables
+    here never grow with channels times edges, but by one copy of a graph per task.
     """
-    scorer = {ACYCLIC: score_acyclic, EXACT: score_exact}[method]
-    graph = edges.agg(F.collect_list(F.struct("src", "dst", "p", "first_user_id", "first_step"))).scalar()
-    removed = edges.where(~F.col("src").isin(*SPECIAL_STATES)).select(F.col("src").alias("removed")).distinct()
-    tasks = F.ceil(removed.agg(F.count(F.lit(1))).scalar() / F.lit(SCENARIOS_PER_TASK)) + F.lit(1)
-    base = edges.sparkSession.range(1).select(F.lit(None).cast("string").alias("removed"))
-    return (
-        removed.unionByName(base)
-        .groupBy(F.pmod(F.xxhash64("removed"), tasks).alias("task"))
-        .agg(F.collect_list(F.struct("removed")).alias("scenarios"))
-        .select(F.col("scenarios.removed").alias("scenarios"), graph.alias("graph"))
-        .mapInPandas(scorer, schema="removed string, probability double")
+    removals = {ACYCLIC: acyclic_removals, EXACT: exact_removals}[method]
+    whole = 1 if method == ACYCLIC else graph_scoring.MATRIX_STATES // REMOVALS_PER_TASK[EXACT]
+    channels = edges.where(~F.col("src").isin(*SPECIAL_STATES)).select("src").distinct().agg(F.count("*").alias("n"))
+    tasks = F.ceil(channels.scalar() / F.lit(REMOVALS_PER_TASK[method]))
+    tasks = F.when(tasks <= whole, F.lit(1)).otherwise(tasks).cast("int")
+
+    def score(key: tuple, copy: pd.DataFrame) -> pd.DataFrame:
+        number, share, shares = key
+        scenarios = [None, *channel_states(copy)][share::shares]
+        return pd.DataFrame({"graph": number, "removed": scenarios, "probability": removals(copy, scenarios)})
+
+    number = F.lit(0) if graph is None else F.col(graph)
+    copies = edges.select(
+        number.cast("long").alias("graph"), "src", "dst", "p",
+        *([c for c in ("first_user_id", "first_step") if method == ACYCLIC]),
+        tasks.alias("shares"), F.explode(F.sequence(F.lit(0), tasks - 1)).alias("share"),
     )
+    scored = copies.groupBy("graph", "share", "shares").applyInPandas(score, "graph long, removed string, probability double")
+    kept = [] if graph is None else [F.col("graph").alias(graph)]
+    return scored.select(*kept, state_name("removed").alias("removed"), "probability")
 
 
 def state_conversion_probability(edges: DataFrame) -> DataFrame:
@@ -200,7 +233,7 @@ def state_conversion_probability(edges: DataFrame) -> DataFrame:
     base = edges.select(F.lit(0).alias("_graph"), "src", "dst", "p")
     return base.groupBy("_graph").applyInPandas(
         state_probabilities, schema="state string, probability double"
-    )
+    ).withColumn("state", state_name("state"))
 
 
 # --------------------------------------------------------------------------
@@ -305,7 +338,7 @@ def shared_path_counts(sequenced: DataFrame) -> DataFrame:
     paths = sequenced.groupBy("user_id").agg(
         *prints,
         F.max("seq").alias("step"),
-        F.max(F.when(F.col("seq") == F.col("user_touches"), F.col("channel"))).alias("src"),
+        F.max(F.when(F.col("seq") == F.col("user_touches"), channel_state("channel"))).alias("src"),
         F.bool_or("user_converted").alias("converted"),
     )
     finals = paths.groupBy("_print1", "_print2", "step", "src").agg(

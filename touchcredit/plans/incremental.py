@@ -107,11 +107,8 @@ class UserHistoryRefresh:
 
     def current_edges(self) -> DataFrame:
         """(src, dst, n) over the current journeys of all users."""
-        return (
-            self._newest_per_user(self.edges_path)
-            .groupBy("src", "dst")
-            .agg(F.sum("n").alias("n"))
-        )
+        edges = self._newest_per_user(self.edges_path).groupBy("src", "dst").agg(F.sum("n").alias("n"))
+        return markov.named(edges)
 
 
 def _day_id(day: dt.date) -> int:
