@@ -67,10 +67,15 @@ def _missing_as_none(x, digits):
     return _norm(x, digits)
 
 
+def _same(a: tuple, b: tuple, digits: int) -> bool:
+    """Equal, or apart by one unit of the last digit, which the order of a sum may cause."""
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and abs(x - y) < 1.5 * 10**-digits) for x, y in zip(a, b))
+
+
 def assert_same(spark_df: pd.DataFrame, duck_df: pd.DataFrame, digits: int = 6) -> None:
     columns = list(spark_df.columns)
     assert sorted(columns) == sorted(duck_df.columns), (columns, list(duck_df.columns))
     a, b = rows(spark_df, columns, digits), rows(duck_df, columns, digits)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} reference {len(b)}"
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if not _same(x, y, digits)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchcredit.operators import activity, campaigns, cleaning, cohorts, heuristics, journeys, markov, reports
-from touchcredit.operators import sessions, side_by_side, spend
+from touchcredit.operators import activity, campaigns, cleaning, cohorts, confidence, credit_ledger, heuristics, journeys
+from touchcredit.operators import markov, profit, reports, sessions, side_by_side, spend
 from touchcredit.operators.journeys import DEFAULT_END, DEFAULT_REPORT_CHANNELS, DEFAULT_START
 from touchcredit.operators.ordering import sequence_touches
 from touchcredit.plans import incremental
@@ -436,6 +436,22 @@ def campaign_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def markov_credit_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the credit of every touch that led to a conversion, and return it."""
+    store = LayerStore(spark, tables_dir)
+    # Read back from files, the few effects have a known size and are joined without a shuffle.
+    effects = store.write(_mart_fit(spark, tables_dir).effects(markov.EXACT), "channel_effects")
+    return store.write(credit_ledger.credit_ledger(read_touchpoints(spark, tables_dir), effects), "markov_credit_ledger")
+
+
+def attribution_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return confidence.attribution_confidence(_mart_sequenced(spark, tables_dir))
+
+
+def customer_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profit.customer_profit(read_touchpoints(spark, tables_dir), read_ad_spend(spark, tables_dir))
+
+
 def acquisition_payback(spark: SparkSession, tables_dir: str) -> DataFrame:
     touches = journeys.all_model_input(read_touchpoints(spark, tables_dir))
     return cohorts.acquisition_payback(touches, read_ad_spend(spark, tables_dir))
