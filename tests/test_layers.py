@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from touchcredit.plans.layers import LAYER_NAMES, publish_layers, stored_mart
+from journeys_builder import touchpoints_df
+from touchcredit.jobs import markov_vs_last_click, scan_mart
+from touchcredit.plans.layers import LAYER_NAMES, MART, publish_layers, stored_mart
 from touchcredit.plans.store import LayerStore
 
 
@@ -26,3 +29,17 @@ def test_new_version_replaces_old_for_readers(spark, small_tables, scratch_dir):
     assert len(store.versions("demo")) == 2
     with pytest.raises(FileNotFoundError):
         store.read("never_written")
+
+
+def test_mart_is_built_again_only_when_the_log_changes(spark, tmp_path):
+    """The log is made up for the test; its second version has one more converting user."""
+    log = tmp_path / "touchpoints.parquet"
+    touchpoints_df(spark, ["a > b($10)", "a"]).coalesce(1).write.parquet(str(log))
+    store = LayerStore(spark, str(tmp_path))
+    assert scan_mart(spark, str(tmp_path)).count() == 2
+    assert scan_mart(spark, str(tmp_path)).count() == 2 and len(store.versions(MART)) == 1
+    touchpoints_df(spark, ["c($5)"], first_user=9).withColumn("event_id", F.lit(90).cast("bigint")).write.mode("append").parquet(str(log))
+    spark.catalog.refreshByPath(str(log))
+    assert scan_mart(spark, str(tmp_path)).count() == 3 and len(store.versions(MART)) == 2
+    values = {r.channel: r.last_click_value for r in markov_vs_last_click(spark, str(tmp_path)).collect()}
+    assert values == {"a": 0.0, "b": 10.0, "c": 5.0} and len(store.versions(MART)) == 2

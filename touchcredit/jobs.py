@@ -14,15 +14,9 @@ from pyspark.sql import functions as F
 from touchcredit.operators import activity, campaigns, cleaning, cohorts, confidence, credit_ledger, heuristics, journeys
 from touchcredit.operators import markov, profit, reports, sessions, side_by_side, spend
 from touchcredit.operators.journeys import DEFAULT_END, DEFAULT_REPORT_CHANNELS, DEFAULT_START
-from touchcredit.operators.ordering import sequence_touches
 from touchcredit.plans import incremental
 from touchcredit.plans.channel_report import ChannelReport
-from touchcredit.plans.layers import (
-    build_layers,
-    mart_model_input,
-    publish_layers as publish,
-    stored_mart,
-)
+from touchcredit.plans.layers import build_layers, mart_journeys, publish_layers as publish, stored_mart
 from touchcredit.plans.store import LayerStore, new_version
 from touchcredit.sources import csv as csv_source
 from touchcredit.streaming import journeys_stream, touch_stream
@@ -150,8 +144,10 @@ def build_attribution_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored mart, read whole and cached for repeated analysis."""
-    build_attribution_mart(spark, tables_dir)
+    """The stored mart, read whole and cached for repeated analysis.
+
+    It is built first if the touch log has changed since. ``unpersist`` the result when done.
+    """
     return stored_mart(spark, tables_dir).cache()
 
 
@@ -253,12 +249,10 @@ def position_based_attribution(spark: SparkSession, tables_dir: str) -> DataFram
 
 def position_vs_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position-based against last click, computed from the stored mart."""
-    build_attribution_mart(spark, tables_dir)
-    rows = mart_model_input(stored_mart(spark, tables_dir))
-    sequenced = sequence_touches(rows)
+    journeys_read = mart_journeys(spark, tables_dir)
     return reports.position_vs_last_click(
-        heuristics.last_click_attribution(rows),
-        heuristics.position_based_attribution(sequenced),
+        heuristics.last_click_attribution(journeys_read),
+        heuristics.position_based_attribution(journeys_read),
     )
 
 
@@ -375,9 +369,8 @@ def _markov_comparison(sequenced: DataFrame, rows: DataFrame) -> DataFrame:
 
 def markov_vs_last_click(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Markov against last click, computed from the stored mart."""
-    build_attribution_mart(spark, tables_dir)
-    rows = mart_model_input(stored_mart(spark, tables_dir))
-    return _markov_comparison(sequence_touches(rows), rows)
+    journeys_read = mart_journeys(spark, tables_dir)
+    return _markov_comparison(journeys_read, journeys_read)
 
 
 def _comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,14 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchcredit.functions import (
-    is_conversion,
-    lower_source_column,
-    money_value,
-    standard_campaign,
-    standard_channel,
-)
-from touchcredit.operators.cleaning import TOUCH_COLUMNS, known_touches
+from touchcredit.functions import is_conversion, money_value, standard_channel
+from touchcredit.operators.cleaning import TOUCH_COLUMNS, clean_touchpoints, known_touches
 from touchcredit.operators.ordering import DEFAULT_SPLIT, HotUserSplit, sequence_touches
 
 SESSION_LAYER_COLUMNS = [
@@ -89,36 +83,34 @@ def sessionize(
     )
 
 
-def _staged_session_columns() -> list:
-    return [
-        session_id().alias("session_id"),
-        "event_id",
-        "user_id",
-        "event_time",
-        lower_source_column("source").alias("source"),
-        "medium",
-        standard_campaign("campaign").alias("campaign_name"),
-        "interaction",
-        "conversion_value",
-    ]
+# What ordering finds out about a touch and the attribution models read. Stored behind the
+# columns of the sessions layer and the mart, it spares them ordering the touches again.
+JOURNEY_COLUMNS = ["seq", "user_touches", "previous_channel", "user_converted", "user_max_value", "last_non_direct"]
 
 
-def sessions_layer(
-    touchpoints: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT
-) -> DataFrame:
-    """Every staged touch labelled with its session id."""
-    return sequenced_touches(touchpoints, gap_minutes, split).select(*_staged_session_columns())
+def ordered_sessions(staged: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Staged touches of known users with their session id and journey columns.
+
+    ``staged`` has standard spelling; copies of a touch may still be there.
+    """
+    known = staged.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+    ordered = sequence_touches(
+        known,
+        channel=standard_channel("source"),
+        conversion=is_conversion("interaction"),
+        value=money_value("conversion_value"),
+        gap_minutes=gap_minutes,
+        split=split,
+    )
+    return ordered.withColumn("session_id", session_id()).select(*SESSION_LAYER_COLUMNS, *JOURNEY_COLUMNS)
 
 
 def attribution_mart(
     touchpoints: DataFrame, gap_minutes: int = 30, split: HotUserSplit = DEFAULT_SPLIT
 ) -> DataFrame:
     """The sessionized, staged history of every converting user."""
-    return (
-        sequenced_touches(touchpoints, gap_minutes, split)
-        .where(F.col("user_converted"))
-        .select(*_staged_session_columns())
-    )
+    ordered = ordered_sessions(clean_touchpoints(touchpoints), gap_minutes, split)
+    return ordered.where(F.col("user_converted")).select(*SESSION_LAYER_COLUMNS)
 
 
 def session_summary(

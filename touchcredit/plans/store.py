@@ -21,6 +21,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -78,6 +79,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of change of the files under ``path``, as a short text.
+
+    It changes whenever a file is added, removed or written anew. No file is read.
+    """
+    meta = F.col("_metadata")
+    name = F.xxhash64(meta["file_path"], meta["file_size"], meta["file_modification_time"]).cast("decimal(38,0)")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).agg(F.count("*"), F.sum(name)).first()
+    return f"{files[0]}-{files[1]}"
+
+
 class LayerStore:
     """Versioned Parquet layers of one source dataset."""
 
@@ -97,17 +109,29 @@ class LayerStore:
             if v.startswith("v=") and exists(self.spark, f"{d}/{v}/_SUCCESS")
         ]
 
-    def write(self, df: DataFrame, layer: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the newest version of ``layer``; return it read back."""
+    def write(
+        self, df: DataFrame, layer: str, partition_by: list[str] | None = None, source: str | None = None
+    ) -> DataFrame:
+        """Write ``df`` as the newest version of ``layer``; return it read back.
+
+        ``source`` is the fingerprint of what ``df`` was computed from; see ``is_current``.
+        """
         path = f"{self.layer_dir(layer)}/v={new_version()}"
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if source is not None:
+            write_text(self.spark, f"{path}/_source-{source}", source)
         out = self.spark.read.parquet(path)
         out.createOrReplaceTempView(layer)
         return out
 
+    def is_current(self, layer: str, source: str) -> bool:
+        """Whether the newest version of ``layer`` was computed from this very source."""
+        versions = self.versions(layer)
+        return bool(versions) and exists(self.spark, f"{self.layer_dir(layer)}/{versions[-1]}/_source-{source}")
+
     def read(self, layer: str) -> DataFrame:
         """The newest complete version of ``layer``, also registered as a view."""
         versions = self.versions(layer)
