@@ -167,3 +167,33 @@ def test_daily_incremental_mart_resumes_to_batch_result(spark, log):
     assert_same(spark_result(refresh.current_mart()), expected)
     again = daily_incremental_mart(spark, log, state)
     assert_same(spark_result(again.current_mart()), expected)
+
+
+def test_touch_that_arrives_late_reaches_a_finished_day(spark, log):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = log.agg(F.max_by("event_id", F.struct(-F.to_date("received_at").cast("timestamp").cast("long"), "event_id"))).scalar()
+    first = log.where(F.col("event_id") != late)
+    daily_incremental_mart(spark, first, state)
+    expected = spark_result(sessions.attribution_mart(log))
+    for _ in range(2):
+        refresh = daily_incremental_mart(spark, log, state)
+        assert_same(spark_result(refresh.current_mart()), expected)
+    assert refresh.stored_touches().count() == sessions.sessionize(log).count()
+
+
+def test_replaced_file_is_read_again(spark, log, tmp_path):
+    """The stream's only file is written anew with more rows; a further run changes nothing."""
+    source, state = str(tmp_path / "touchpoints.parquet"), str(tmp_path / "state")
+
+    def revenue(part):
+        merge = {"conversions": F.sum, "revenue": F.sum}
+        got = touch_stream.running_totals(spark, source, state, touch_stream.last_click_revenue, ["day", "channel"], merge)
+        assert_same(spark_result(got), spark_result(touch_stream.last_click_revenue(cleaning.dedupe_touchpoints(part))))
+
+    for name, part in (("first", log.where("event_id > 9")), ("second", log)):
+        part.coalesce(1).write.parquet(str(tmp_path / name))
+        (written,) = [p for p in os.listdir(tmp_path / name) if p.endswith(".parquet")]
+        os.replace(tmp_path / name / written, source)
+        revenue(part)
+    revenue(log)
+    assert touch_stream.TouchLog(spark, f"{state}/touches").read().count() == log.select("event_id").distinct().count()

@@ -2,9 +2,8 @@
 
 A journey is one user's touches in order (``event_time``, then ``event_id``).
 The mart is the full history of every user who converted at least once,
-touches after the conversion included. Mart membership comes out of the
-same per-user pass that orders the touches, so keeping converters costs no
-join and no extra shuffle.
+touches after the conversion included. Where touches are ordered, that pass
+also tells who converted; elsewhere a semi join with the converting users does.
 """
 
 from __future__ import annotations
@@ -74,9 +73,10 @@ def mart_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -
     return sequenced_journeys(touchpoints, split).where(F.col("user_converted"))
 
 
-def prepare_model_input(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Mart touches as model input (channel, conversion flag, value)."""
-    return mart_journeys(touchpoints, split).select(*MODEL_INPUT_COLUMNS)
+def prepare_model_input(touchpoints: DataFrame) -> DataFrame:
+    """Mart touches as model input (channel, conversion flag, value), in no order."""
+    of_converters = touchpoints.join(converting_users(touchpoints), "user_id", "left_semi")
+    return all_model_input(of_converters).select(*MODEL_INPUT_COLUMNS)
 
 
 def conversion_events(model_input: DataFrame) -> DataFrame:
@@ -157,13 +157,26 @@ def paths_with_outcome(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPL
     return all_user_paths(touchpoints, split).select("user_id", "path", "converted", "max_value")
 
 
+# Two 64-bit hashes and the length tell paths apart, so no array is ever compared or sorted.
+_PATH_KEY = ["_hash", "_hash2", "_length"]
+
+
+def _distinct_paths(paths: DataFrame, *totals: F.Column) -> DataFrame:
+    """``path`` and ``totals`` per distinct path; a group's array is taken from one user."""
+    keyed = paths.withColumns(
+        {"_hash": F.xxhash64("path"), "_hash2": F.xxhash64(F.lit(1), "path"), "_length": F.size("path")}
+    )
+    return keyed.groupBy(*_PATH_KEY).agg(F.min_by("path", "user_id").alias("path"), *totals).drop(*_PATH_KEY)
+
+
 def shared_path_outcome(paths: DataFrame) -> DataFrame:
     """Each distinct path labelled with the outcome of its lowest-id user.
 
-    A plain aggregate on the path: partial aggregation collapses a popular
-    path on the map side, so no path group is gathered whole.
+    Partial aggregation collapses a popular path on the map side, so no path
+    group is gathered whole.
     """
-    return paths.groupBy("path").agg(
+    return _distinct_paths(
+        paths,
         F.count(F.lit(1)).alias("users"),
         F.min("user_id").alias("first_user_id"),
         F.min_by("converted", "user_id").alias("converted"),
@@ -172,11 +185,8 @@ def shared_path_outcome(paths: DataFrame) -> DataFrame:
 
 def path_frequency(paths: DataFrame) -> DataFrame:
     """Users and converters per distinct path, with the conversion rate."""
-    return (
-        paths.groupBy("path")
-        .agg(F.count(F.lit(1)).alias("users"), F.count_if("converted").alias("converters"))
-        .withColumn("conversion_rate", F.col("converters") / F.col("users"))
-    )
+    counted = _distinct_paths(paths, F.count(F.lit(1)).alias("users"), F.count_if("converted").alias("converters"))
+    return counted.withColumn("conversion_rate", F.col("converters") / F.col("users"))
 
 
 def top_conversion_paths(paths: DataFrame, top: int = 20) -> DataFrame:
@@ -186,9 +196,7 @@ def top_conversion_paths(paths: DataFrame, top: int = 20) -> DataFrame:
     first). A top-k sort, so only ``top`` rows per task reach the final step.
     """
     ranked = (
-        paths.where(F.col("converted"))
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("users"))
+        _distinct_paths(paths.where(F.col("converted")), F.count(F.lit(1)).alias("users"))
         .orderBy(F.col("users").desc(), F.col("path").asc())
         .limit(top)
     )
@@ -221,9 +229,10 @@ def converting_users(touchpoints: DataFrame) -> DataFrame:
     )
 
 
-def converter_history(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
+def converter_history(touchpoints: DataFrame) -> DataFrame:
     """Every touch of every user who ever converted, after the conversion too."""
-    return mart_journeys(touchpoints, split).select("event_id", "user_id")
+    known = known_touches(touchpoints, ["event_id", "user_id"])
+    return known.join(converting_users(touchpoints), "user_id", "left_semi").distinct()
 
 
 def ordered_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:

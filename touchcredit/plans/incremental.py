@@ -116,6 +116,7 @@ def _day_id(day: dt.date) -> int:
 
 
 def finished_days(spark: SparkSession, state_dir: str) -> set[str]:
+    """Names of merged arrival days, each with the count and checksum of what had arrived."""
     return set(list_dirs(spark, f"{state_dir}/done"))
 
 
@@ -127,32 +128,30 @@ def daily_incremental_mart(
 ) -> UserHistoryRefresh:
     """Merge the touch log into the stored sessions and mart, one arrival day at a time.
 
-    Days already recorded as finished under ``state_dir`` are skipped, so a
-    stopped run resumes where it left off. The newest arrival day may still be
-    filling, so it is never recorded: the next run merges it again, which adds
-    only what has arrived since. ``max_days`` limits how many new
-    days this call processes (a run that stops early). The list of arrival
-    days is the only thing collected, one date per day.
+    A finished day is recorded under ``state_dir`` with the number and a checksum of its
+    rows. A day whose rows are still the same is skipped, so a stopped run resumes where it
+    left off. A day that has gained rows since, even months later, is merged again, which adds
+    only those. ``max_days`` limits how many days this call processes (a run that stops
+    early). One row per arrival day is all that is collected.
     """
     refresh = UserHistoryRefresh(spark, state_dir)
-    days = [
-        r["day"]
-        for r in touchpoints.select(F.to_date("received_at").alias("day"))
-        .distinct()
+    checksum = F.sum(F.xxhash64("event_id").cast("decimal(38,0)")).cast("string")
+    days = (
+        touchpoints.groupBy(F.to_date("received_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
         .orderBy("day")
         .collect()
-    ]
+    )
     done = finished_days(spark, state_dir)
     processed = 0
-    for day in days:
-        marker = day.isoformat()
+    for day, rows, total in days:
+        marker = f"{day.isoformat()}_{rows}_{total}"
         if marker in done:
             continue
         if max_days is not None and processed >= max_days:
             break
         batch = touchpoints.where(F.to_date("received_at") == F.lit(day))
         refresh.apply(batch, _day_id(day), (SESSIONS,))
-        if day != days[-1]:
-            write_text(spark, f"{state_dir}/done/{marker}/_DONE", marker)
+        write_text(spark, f"{state_dir}/done/{marker}/_DONE", marker)
         processed += 1
     return refresh

@@ -10,6 +10,10 @@ Results that are revised (running totals, sessions renumbered by a late touch,
 edge counts) are kept as a changelog with the batch id. A batch that runs again
 finds its touches stored, appends nothing to the log and the same rows to the
 changelog, so a restart yields the same final tables.
+
+Spark's file stream never opens a file of a known name again. When a file that was read has
+been replaced, the stream therefore starts anew over all files, and the log takes the touches
+it does not have.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from touchcredit.functions import elapsed_micros, is_conversion, money_value, standard_channel, whole_minutes
 from touchcredit.operators.cleaning import TOUCH_COLUMNS, touch_rejection_reason
-from touchcredit.plans.store import exists
+from touchcredit.plans.store import exists, list_dirs
 from touchcredit.schemas import TOUCHPOINTS
 
 
@@ -83,6 +87,43 @@ class TouchLog:
         return self.read().select(*TOUCH_COLUMNS, reason).where(F.col("reason").isNotNull())
 
 
+class SourceFiles:
+    """The files a stream has read, and which of its runs over them is the current one."""
+
+    COLUMNS = ["file", "size", "changed"]
+
+    def __init__(self, spark: SparkSession, source: str, state_dir: str):
+        self.spark = spark
+        self.read_path = f"{state_dir}/sources"
+        self.checkpoints = f"{state_dir}/_checkpoints"
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        self.found = listing.load(stream_source_path(spark, source)).select(*self.identity()).persist()
+
+    @staticmethod
+    def identity() -> list[F.Column]:
+        """Columns that tell a file, and a new file under its name, from others."""
+        meta = F.col("_metadata")
+        return [meta["file_path"].alias("file"), meta["file_size"].alias("size"), meta["file_modification_time"].alias("changed")]
+
+    def run(self) -> int:
+        """Number of the run to go on with: a new one if a file that was read has been replaced."""
+        runs = [int(name) for name in list_dirs(self.spark, self.checkpoints)]
+        if not exists(self.spark, self.read_path):
+            return max(runs, default=0)
+        known = self.spark.read.parquet(self.read_path)
+        replaced = self.found.join(known, "file", "left_semi").join(known, self.COLUMNS, "left_anti")
+        return max(runs, default=0) + (not replaced.isEmpty())
+
+    def add(self, files: DataFrame) -> None:
+        """Record files as read."""
+        files.select(*self.COLUMNS).distinct().write.mode("append").parquet(self.read_path)
+
+    def finish(self) -> None:
+        """Record all files that were there when the run began, empty ones included."""
+        self.add(self.found)
+        self.found.unpersist()
+
+
 def ingest_touchpoints(
     spark: SparkSession,
     source: str,
@@ -93,19 +134,23 @@ def ingest_touchpoints(
     """Merge what has arrived into the log under ``state_dir``, until the source is drained.
 
     ``then`` gets the new touches of each batch and its id. Calling this again with the same
-    ``state_dir`` goes on from there: new files are merged, nothing is lost or stored twice.
+    ``state_dir`` goes on from there: new and replaced files are merged, nothing is lost or
+    stored twice.
     """
-    log = TouchLog(spark, f"{state_dir}/touches")
+    log, files = TouchLog(spark, f"{state_dir}/touches"), SourceFiles(spark, source, state_dir)
+    run = files.run()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        new = log.add(batch, batch_id)
+        number = (run << 32) + batch_id  # batches count from 0 in each run
+        new = log.add(batch, number)
         if then is not None:
-            then(new, batch_id)
+            then(new, number)
+        files.add(batch)
 
-    stream = read_touch_stream(spark, source, max_files_per_trigger)
-    checkpoint = f"{state_dir}/_checkpoints/touches"
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    stream = read_touch_stream(spark, source, max_files_per_trigger).select("*", *files.identity())
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{files.checkpoints}/{run}")
     writer.trigger(availableNow=True).start().awaitTermination()
+    files.finish()
     return log
 
 
