@@ -59,18 +59,22 @@ DEFAULT_SPLIT = HotUserSplit()
 
 def part_starts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
     """(user_id, starts) of users to split: the touches that open a new part, in order."""
-    share = F.ceil(F.count(F.lit(1)) / F.lit(split.max_parts))
-    rows = touches.agg(F.greatest(F.lit(split.rows_per_part), share)).scalar()
-    one_in = F.greatest(F.lit(1), F.floor(rows / F.lit(_DRAWS_PER_PART)))
+    one_in = max(1, split.rows_per_part // _DRAWS_PER_PART)
     drawn = (
         touches.select("user_id", "event_time", "event_id")
-        .where(F.pmod(F.xxhash64("event_id"), one_in) == 0)
+        .where(F.pmod(F.xxhash64("event_id"), F.lit(one_in)) == 0)
         .distinct()
     )
+    # The draw also tells how long the log is, so it is read once for both. Only where parts
+    # have to be larger than asked for are some of the draws left out again.
+    share = F.count(F.lit(1)) * one_in / F.lit(split.max_parts)
+    rows = drawn.agg(F.greatest(F.lit(split.rows_per_part), F.ceil(share))).scalar()
+    fewer = F.greatest(F.lit(1), F.floor(rows / F.lit(one_in * _DRAWS_PER_PART)))
+    drawn = drawn.where(F.pmod(F.xxhash64(F.lit(1), "event_id"), fewer) == 0)
     place = F.row_number().over(Window.partitionBy("user_id").orderBy("event_time", "event_id"))
     return (
         drawn.withColumn("_place", place)
-        .where(F.col("_place") % F.ceil(rows / one_in) == 0)
+        .where(F.col("_place") % F.ceil(rows / (fewer * one_in)) == 0)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("event_time", "event_id"))).alias("_starts"))
     )
