@@ -198,12 +198,13 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
 
     Rows are told apart by ``doc_id`` and text, so different texts under one id are judged
     each by itself, and so are rows without an id. Of a group the smallest id stays, and a row
-    without one only if no other has any. Blank texts have no near copies.
+    without one only if no other has any. Blank texts have no near copies. All columns are
+    carried along as they are.
     """
     profiles, sets = _grouped(docs, shingle, percent)
     firsts = sets.groupBy("group").agg(F.min("first").alias("first")).select("first.doc_id", "first.text_hash")
     kept = firsts.unionByName(profiles.where("n_shingles = 0").select("doc_id", "text_hash"))
-    marked = docs.withColumn("text_hash", F.xxhash64(F.col("text").cast("string")))
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_hash") == F.col("k.text_hash"))
     one = marked.alias("d").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"])
-    return one.select(docs.columns)
+    return one.select("row.*")

@@ -67,6 +67,7 @@ class PieceTransducer:
             for char in piece:
                 state = state.setdefault(char, {"": state[""]})
             state[""] = (piece, *state[""])
+        self.longest = max(map(len, self.arcs), default=1)
         self._cache = _Known(self.shortest_path)
         self._follows = _Known(self.may_follow)
 
@@ -102,7 +103,7 @@ class PieceTransducer:
     def _arcs_from(self, word: str, begin: int) -> tuple[str, ...]:
         """Pieces that the word has at a position, longest first, or its bare character."""
         state = self.states
-        for char in word[begin:]:
+        for char in word[begin : begin + self.longest]:
             if char not in state:
                 break
             state = state[char]
@@ -202,6 +203,6 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else sizes))
             yield pa.StructArray.from_arrays([lists, pa.array(sizes), pa.array(decodes, pa.bool_())], ["piece_ids", "n_pieces", "decodes"])
 
-    encoded = docs.withColumn("_encoded", encode(F.col("text")))
+    encoded = docs.select(F.struct("*").alias("row"), encode(F.col("text")).alias("encoded"))
     names = ("piece_ids", "n_pieces", "decodes")
-    return encoded.withColumns({name: F.col("_encoded")[name] for name in names}).drop("_encoded")
+    return encoded.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in names), "encoded.*")

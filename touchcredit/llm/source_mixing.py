@@ -84,9 +84,9 @@ def _is_open(document: Column) -> Column:
 def _settle_groups(documents: DataFrame, step: int) -> DataFrame:
     """Settle each group of a source; at most one document of each stays open."""
     item = F.struct(
-        F.xxhash64("doc_id", "text_hash", F.lit("place")).alias("place"),
-        "doc_id", "text_hash", "size", "part", "whole",
-        _uniform("doc_id", "text_hash", F.lit(step)).alias("draw"),
+        F.xxhash64("doc_id", "text_hash", "nth", F.lit("place")).alias("place"),
+        "doc_id", "text_hash", "nth", "size", "part", "whole",
+        _uniform("doc_id", "text_hash", "nth", F.lit(step)).alias("draw"),
     )
     grouped = documents.groupBy("source", "group").agg(F.sort_array(F.collect_list(item)).alias("items"))
     none = F.filter("items", lambda d: F.lit(False))
@@ -109,7 +109,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
     total and are taken as often as the source's copy number rounded down; repeated rows
     are settled one by one; an empty table gives an empty result.
     """
-    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(F.col("text")).alias("size")).checkpoint()
+    sized = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", word_count(F.col("text")).alias("size"))
+    # Numbered, equal rows are spread over groups like all others.
+    sized = sized.withColumn("nth", F.row_number().over(Window.partitionBy("doc_id", "text_hash", "source").orderBy("size"))).checkpoint()
     sources = source_targets(sized, weights, most).checkpoint()
     n_sources, largest = sources.agg(F.count("*"), F.max("documents")).first()
     rates = F.broadcast(sources) if n_sources <= BROADCAST_SOURCES else sources
@@ -121,8 +123,8 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
         .withColumn("whole", F.floor(copies + _WHOLE))
         .withColumn("part", F.greatest(copies - F.col("whole"), F.lit(0.0)))
         .withColumn("part", F.when((F.col("size") == 0) | (F.col("part") < _WHOLE), 0.0).otherwise(F.col("part")))
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "text_hash", F.lit("group")), groups))
-        .select("source", "group", "doc_id", "text_hash", "size", "part", "whole")
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "text_hash", "nth", F.lit("group")), groups))
+        .select("source", "group", "doc_id", "text_hash", "nth", "size", "part", "whole")
     )
     settled = planned.where("part = 0")
     unsettled = planned.where("part > 0")
@@ -141,11 +143,10 @@ def mixing_plan(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: flo
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
     """The documents, each as often as :func:`mixing_plan` takes it, with their own columns."""
-    nth = Window.partitionBy("_id", "_hash").orderBy(F.lit(0))
-    plan = mixing_plan(docs, weights, most).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "copies")
-    plan = plan.withColumn("_nth", F.row_number().over(nth)).where("copies > 0").withColumnRenamed("copies", "_copies")
-    rows = docs.withColumns({"_doc": F.col("doc_id"), "_text": F.xxhash64("text")})
-    rows = rows.withColumn("_row", F.row_number().over(Window.partitionBy("_doc", "_text").orderBy(F.lit(0))))
-    same = F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")) & (F.col("_row") == F.col("_nth"))
-    taken = rows.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-    return taken.select(*(docs[c] for c in docs.columns))
+    key = ["doc_id", "text_hash", "source"]
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))).alias("nth")
+    plan = mixing_plan(docs, weights, most).select(*key, nth, "copies").where("copies > 0")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", F.struct("*").alias("row")).select("*", nth)
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in (*key, "nth")]
+    taken = rows.alias("r").join(plan.alias("p"), same).select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return taken.select("row.*")
