@@ -23,7 +23,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines that an earlier document holds as well."""
-    return line_dedup.drop_repeated_lines(docs).select(docs.columns)
+    return line_dedup.drop_repeated_lines(docs, counts=False)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
