@@ -79,6 +79,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Names, sizes and times of change of the files under ``path``, as a short text.
 
