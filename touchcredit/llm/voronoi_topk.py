@@ -4,8 +4,9 @@ Vectors go to the cell of their nearest pivot. A cell's summary, its size and ra
 bounds every score a query can reach there: the pivot's score plus or minus the query's
 length times the radius. The lower bounds of enough cells give a score that a query's k-th
 hit reaches for certain, so cells whose upper bound stays below it are not searched. Cells
-are packed into blocks of bounded size, large cells are cut, and each block is solved
-locally for the queries sent to it.
+are packed into blocks of bounded size, and large cells are cut. Queries are grouped by
+their own cells in the same way. A block is copied only to the groups with a query that
+needs it, and each pair of block and group is solved locally.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchcredit.llm.vectors import is_usable, matrix, pick_pivots
@@ -22,6 +23,16 @@ from touchcredit.llm.vectors import is_usable, matrix, pick_pivots
 PIVOTS = 128
 BLOCK_ROWS = 8192
 EXACT_IN_DOUBLE = float(1 << 53)
+_IN_CELL = "vec_id long, vector array<long>, cell int, radius double"
+
+
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """Each pivot followed by the nearest one left, so that cells with close numbers lie close."""
+    order, left = [0], list(range(1, len(pivots)))
+    while left:
+        far = ((pivots[left] - pivots[order[-1]]) ** 2).sum(1)
+        order.append(left.pop(int(far.argmin())))
+    return pivots[order]
 
 
 def _assign(pivots: np.ndarray):
@@ -37,8 +48,8 @@ def _assign(pivots: np.ndarray):
     return assign
 
 
-def _blocks(summaries: list) -> list[list[tuple[int, int]]]:
-    """For each cell the (block, number of parts) it is dealt to; small cells share a block."""
+def _blocks(summaries: list) -> dict[int, tuple[int, int]]:
+    """For each cell its first block and number of parts; small cells with close numbers share a block."""
     out, block, room = {}, -1, 0
     for cell, rows, _ in sorted(summaries):
         parts = -(-rows // BLOCK_ROWS)
@@ -51,6 +62,13 @@ def _blocks(summaries: list) -> list[list[tuple[int, int]]]:
     return out
 
 
+def _dealt(blocks: dict[int, tuple[int, int]]) -> Column:
+    """The block of a row, from its cell and id."""
+    first = F.create_map(*(F.lit(x) for cell, (block, _) in blocks.items() for x in (cell, block)))
+    parts = F.create_map(*(F.lit(x) for cell, (_, count) in blocks.items() for x in (cell, count)))
+    return (first[F.col("cell")] + F.pmod(F.xxhash64("vec_id"), parts[F.col("cell")])).cast("int")
+
+
 def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     """Best k rows of one block for each of its queries, ties to the smaller id."""
     out = []
@@ -74,33 +92,23 @@ def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` rows of largest inner product for each query: ``query_id, rank, vec_id, score``.
-
-    Both tables have ``vec_id`` and an integer ``vector``; all vectors have one length.
-    Ranks start at 1 and ties go to the smaller ``vec_id``. A query finds no row of its own
-    id. Scores must fit 64 bits.
-
-    Defined cases: rows without an id, and null or empty vectors or those with a null
-    component, take no part; of rows that repeat an id and vector one counts; fewer than
-    ``k`` candidates are all returned; empty tables give an empty result; other columns are
-    ignored.
-    """
-    usable = F.col("vec_id").isNotNull() & is_usable(F.col("vector"))
-    columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")]
-    data = vectors.where(usable).select(columns).distinct()
-    asked = queries.where(usable).select(columns).distinct()
+def _route(data: DataFrame, asked: DataFrame, k: int) -> tuple[DataFrame, DataFrame] | None:
+    """Queries and data rows, each copied to every ``block, group`` pair that has to see it."""
     pivots = pick_pivots(data, PIVOTS)
     if not len(pivots):
-        return asked.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score").limit(0)
-    cells = data.mapInArrow(_assign(pivots), "vec_id long, vector array<long>, cell int, radius double").checkpoint()
+        return None
+    pivots = _chained(pivots)
+    cells = data.mapInArrow(_assign(pivots), _IN_CELL).checkpoint()
     summaries = [tuple(r) for r in cells.groupBy("cell").agg(F.count("*"), F.max("radius")).collect()]
-    dealt = _blocks(summaries)
-    groups = max(1, -(-asked.count() // BLOCK_ROWS))
+    blocks = _blocks(summaries)
+    asked = asked.mapInArrow(_assign(pivots), _IN_CELL).checkpoint()
+    groups = _blocks([tuple(r) for r in asked.groupBy("cell").agg(F.count("*"), F.max("radius")).collect()])
+    if not groups:
+        return None
     used = np.array([cell for cell, _, _ in summaries])
     rows, radii = np.array([n for _, n, _ in summaries]), np.array([r for _, _, r in summaries])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
@@ -111,20 +119,36 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             sure = np.take_along_axis(middle - reach, order, axis=1)[np.arange(len(q)), enough]
             sure[rows.sum() <= k] = -np.inf
             needed = middle + reach >= sure[:, None]
-            blocks = [sorted({dealt[c][0] + p for c in used[row] for p in range(dealt[c][1])}) for row in needed]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(blocks, pa.list_(pa.int32()))], ["vec_id", "vector", "blocks"])
+            wanted = [sorted({blocks[c][0] + p for c in used[row] for p in range(blocks[c][1])}) for row in needed]
+            columns = [batch.column(c) for c in ("vec_id", "vector", "cell")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(wanted, pa.list_(pa.int32()))], ["vec_id", "vector", "cell", "blocks"])
 
-    group = F.pmod(F.xxhash64("vec_id", F.lit("group")), F.lit(groups)).alias("group")
-    sent = asked.mapInArrow(send, "vec_id long, vector array<long>, blocks array<int>").select(
-        "vec_id", "vector", group, F.explode("blocks").alias("block")
-    )
-    first = F.create_map(*(F.lit(x) for c, (b, _) in dealt.items() for x in (c, b)))
-    parts = F.create_map(*(F.lit(x) for c, (_, p) in dealt.items() for x in (c, p)))
-    placed = cells.select(
-        "vec_id", "vector",
-        (first[F.col("cell")] + F.pmod(F.xxhash64("vec_id"), parts[F.col("cell")])).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"),
-    )
+    searches = asked.mapInArrow(search, "vec_id long, vector array<long>, cell int, blocks array<int>").checkpoint()
+    target = _dealt(groups).alias("group"), F.explode("blocks").alias("block")
+    placed = cells.select("vec_id", "vector", _dealt(blocks).alias("block"))
+    return searches.select("vec_id", "vector", *target), placed.join(searches.select(*target).distinct(), "block")
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows of largest inner product for each query: ``query_id, rank, vec_id, score``.
+
+    Both tables have ``vec_id`` and an integer ``vector``; all vectors have one length.
+    Ranks start at 1 and ties go to the smaller ``vec_id``. A query finds no row of its own
+    id. Scores must fit 64 bits.
+
+    Defined cases: rows without an id, and null or empty vectors or those with a null
+    component, take no part; of rows that repeat an id and vector one counts; fewer than
+    ``k`` candidates are all returned; empty tables give an empty result; other columns are
+    ignored.
+    """
+    usable = F.col("vec_id").isNotNull() & is_usable(F.col("vector"))
+    columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")]
+    data = vectors.where(usable).select(columns).distinct()
+    asked = queries.where(usable).select(columns).distinct()
+    routed = _route(data, asked, k)
+    if routed is None:
+        return asked.selectExpr("vec_id AS query_id", "1 AS rank", "vec_id", "0L AS score").limit(0)
+    sent, placed = routed
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         return _solve(left, right, k)
