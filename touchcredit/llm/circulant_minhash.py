@@ -108,9 +108,11 @@ def _linked(owner: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, percent: i
 
 def _compare(pdf: pd.DataFrame, shingle: int, percent: int) -> pd.DataFrame:
     """Links of one block of a candidate group, as links to each part's smallest node."""
-    sets = words.distinct(words.hash_shingles([t.encode("utf-8", "surrogatepass").lower() for t in pdf["text"]], shingle))
-    sizes = np.diff(sets.starts)
-    roots = local_roots(_linked(np.repeat(np.arange(len(sizes)), sizes), sets.hashes, sizes, percent))
+    # Hashing needs many times a text's size, so it goes by chunks; only the sets stay.
+    sets = [words.distinct(words.hash_shingles([t.lower() for t in texts], shingle)) for _, texts in words.chunks(pdf["text"].tolist())]
+    sizes = np.concatenate([np.diff(s.starts) for s in sets])
+    hashes = np.concatenate([s.hashes for s in sets])
+    roots = local_roots(_linked(np.repeat(np.arange(len(sizes)), sizes), hashes, sizes, percent))
     node = pdf["node"].to_numpy()
     away = node != node[roots]
     return pd.DataFrame({"a": node[away], "b": node[roots][away]}).drop_duplicates()
