@@ -139,7 +139,7 @@ def test_held_out_accuracy_of_the_network():
     hexes = ["".join(rng.choice(list("0123456789abcdef"), 24)) for _ in range(600)]
     mails = [f"user{i}.name@mail{i % 9}.example.com" for i in range(600)]
     texts = [f"token={h} ." for h in hexes] + [f"write to {m} now" for m in mails]
-    windows = [secret_scan._shown(t, *next(secret_scan.candidates(t))) for t in texts]
+    windows = [secret_scan._shown(t, *next(secret_scan.candidates(t)))[0] for t in texts]
     labels = np.arange(1200) < 600
     order = rng.permutation(1200)
     net = secret_scan.train([windows[i] for i in order[:800]], labels[order[:800]])
@@ -147,5 +147,5 @@ def test_held_out_accuracy_of_the_network():
     assert judged[labels[order[800:]]].mean() > 0.9
     assert judged[~labels[order[800:]]].mean() < 0.02
     unlisted = [f"credential {h} here" for h in hexes]  # a name that no pattern knows
-    shown = [secret_scan._shown(t, *next(secret_scan.candidates(t))) for t in unlisted]
+    shown = [secret_scan._shown(t, *next(secret_scan.candidates(t)))[0] for t in unlisted]
     assert (net.probability(shown) >= net.threshold).mean() > 0.8

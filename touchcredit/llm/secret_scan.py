@@ -1,11 +1,13 @@
 """Secret detection: fixed patterns, widened by a small character network.
 
 Patterns find assignments of passwords and tokens, access keys and long hexadecimal strings.
-Every other long string with a digit in it is a candidate. A convolutional network over a
-candidate's characters and those around it decides whether it looks like the findings. It is
-trained on a bounded sample of candidates, labelled by whether a pattern covers them, and
-its threshold is set on held-out ones. Secrets that the patterns miss count as clean in that
-sample, so the network finds them only as long as they are rare there.
+Every other long string that is not a plain word is a candidate. A convolutional network over
+a candidate's characters and those around it decides whether it looks like the findings. Long
+candidates are read in overlapping windows, and the most suspicious one counts. The network is
+trained on a bounded sample of windows, labelled by whether a pattern covers their candidate;
+its probabilities are calibrated and its threshold is set on held-out ones. Secrets that the
+patterns miss count as clean in that sample, so the network finds them only as long as they
+are rare there.
 """
 
 from __future__ import annotations
@@ -25,19 +27,17 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_DIGIT = re.compile(r"[0-9]")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.@-]+")
-_TOKEN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.@-")
+_LONG = re.compile(r"(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{12,}")
+_PLAIN_WORD = re.compile(r"[A-Za-z][a-z]{,22}[.-]*")
 
-LEAST_CANDIDATE = 12
-BEFORE, SHOWN, AFTER = 16, 48, 8
+BEFORE, SHOWN, AFTER = 16, 24, 8
 SAMPLE_PER_LABEL = 3000
 LEAST_EXAMPLES = 20
 RECALL = 0.95
 SUREST = 0.9
 _FINDINGS = (
     "doc_id long, base array<struct<kind:int,start:int,end:int>>, "
-    "candidates array<struct<start:int,end:int,found:boolean,shown:string>>"
+    "candidates array<struct<start:int,end:int,found:boolean,shown:array<string>>>"
 )
 
 
@@ -53,22 +53,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Strings of token characters that hold a digit and are long enough."""
-    end = 0
-    while digit := _DIGIT.search(text, end):
-        begin = digit.start()
-        while begin > end and text[begin - 1] in _TOKEN_CHARACTERS:
-            begin -= 1
-        end = _TOKEN.match(text, begin).end()
-        if end - begin >= LEAST_CANDIDATE:
-            yield begin, end
-
-
-def _shown(text: str, begin: int, end: int) -> str:
-    """The window that the network sees: text before, the candidate's first characters, text after."""
+    """Strings of at least 12 token characters, except words in small letters."""
+    return (m.span() for m in _LONG.finditer(text) if not _PLAIN_WORD.fullmatch(m[0]))
+
+
+def _shown(text: str, begin: int, end: int) -> list[str]:
+    """What the network sees: text before, ``SHOWN`` characters of the candidate, text after.
+
+    A longer candidate has several windows, each half covered by the next; the last one ends with it.
+    """
     before = text[max(0, begin - BEFORE) : begin].rjust(BEFORE, "\0")
     after = text[end : end + AFTER].ljust(AFTER, "\0")
-    return before + text[begin : min(end, begin + SHOWN)].ljust(SHOWN, "\0") + after
+    starts = [*range(begin, end - SHOWN, SHOWN // 2), max(begin, end - SHOWN)]
+    return [before + text[at : min(end, at + SHOWN)].ljust(SHOWN, "\0") + after for at in starts]
 
 
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,7 +115,8 @@ class CharacterNetwork(NamedTuple):
 
     def probability(self, windows: list[str]) -> np.ndarray:
         """How much each window looks like a finding."""
-        return _forward(character_features(windows), self)[0] if windows else np.empty(0)
+        parts = (windows[i : i + 512] for i in range(0, len(windows), 512))
+        return np.concatenate([np.empty(0), *(_forward(character_features(part), self)[0] for part in parts)])
 
 
 def _forward(x: np.ndarray, net: CharacterNetwork) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -130,18 +128,39 @@ def _forward(x: np.ndarray, net: CharacterNetwork) -> tuple[np.ndarray, np.ndarr
     return 1 / (1 + np.exp(-np.clip(hidden @ net.weights + net.bias, -30, 30))), patches, at, hidden
 
 
+def calibrated(net: CharacterNetwork, windows: list[str], labels: np.ndarray) -> CharacterNetwork:
+    """Stretch and shift the output so that held-out windows are findings as often as it says.
+
+    This is Platt's method: a logistic regression on the output, with targets a little inside 0 and 1.
+    """
+    p = np.clip(net.probability(windows), 1e-12, 1 - 1e-12)
+    score = np.log(p / (1 - p))
+    spread = max(float(score.std()), 1e-6)
+    x = np.stack((score / spread, np.ones(len(score))), axis=1)
+    good = labels.sum()
+    wanted = np.where(labels, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
+    line = np.array([1.0, 0.0])
+    for _ in range(100):
+        now = 1 / (1 + np.exp(-x @ line))
+        bend = (x * (now * (1 - now))[:, None]).T @ x + 1e-3 * np.eye(2)
+        line -= np.clip(np.linalg.solve(bend, x.T @ (now - wanted)), -1, 1)
+    stretch = max(line[0], 1e-3) / spread
+    return net._replace(weights=net.weights * stretch, bias=float(net.bias * stretch + line[1]))
+
+
 def train(windows: list[str], labels: np.ndarray, steps: int = 400, filters: int = 16) -> CharacterNetwork:
     """Fit the network by Adam on half of the windows and set its threshold on the others.
 
-    Each training window is also shown behind the text that precedes another, so that the
-    string itself has to carry the decision. The threshold is ``SUREST``, or lower where it
-    would lose more than ``1 - RECALL`` of the held-out findings.
+    Patterns label a window by the name before it, which would be all that a network learns. So
+    each string is shown in the surroundings of another, and has to carry the decision. The other half calibrates the output. The threshold
+    is a probability of ``SUREST``, or lower where it would lose more than ``1 - RECALL`` of the
+    held-out findings.
     """
     rng = np.random.default_rng(7)
+    places = [windows[i] for i in rng.permutation(len(windows))]
+    windows = [place[:BEFORE] + w[BEFORE : BEFORE + SHOWN] + place[BEFORE + SHOWN :] for w, place in zip(windows, places)]
     x, held_out = character_features(windows), np.arange(len(windows)) % 2 == 1
-    moved = x[~held_out].copy()
-    moved[:, :BEFORE] = rng.permutation(moved[:, :BEFORE])
-    inputs, wanted = np.concatenate((x[~held_out], moved)), np.tile(labels[~held_out], 2).astype(np.float32)
+    inputs, wanted = x[~held_out], labels[~held_out].astype(np.float32)
     size = CharacterNetwork.WIDTH * x.shape[2]
     regions = len(CharacterNetwork.REGIONS)
     values = [rng.normal(0, 0.3, (size, filters)), np.zeros(filters), rng.normal(0, 0.3, regions * filters), np.zeros(1)]
@@ -160,13 +179,14 @@ def train(windows: list[str], labels: np.ndarray, steps: int = 400, filters: int
             second[i] = 0.999 * second[i] + 0.001 * slope**2
             values[i] = values[i] - 0.01 * (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.999**step)) + 1e-8)
     net = CharacterNetwork(values[0], values[1], values[2], float(values[3][0]), 0.5)
+    net = calibrated(net, [w for w, h in zip(windows, held_out) if h], labels[held_out])
     good = net.probability([w for w, h, label in zip(windows, held_out, labels) if h and label])
     return net._replace(threshold=min(SUREST, float(np.quantile(good, 1 - RECALL))) if len(good) else 2.0)
 
 
 def _sample(findings: DataFrame) -> tuple[list[str], np.ndarray]:
     """Up to ``SAMPLE_PER_LABEL`` distinct windows of each label, picked by hash."""
-    windows = findings.select(F.inline("candidates")).select("found", "shown").distinct()
+    windows = findings.select(F.inline("candidates")).select("found", F.explode("shown").alias("shown")).distinct()
     rows = []
     for found in (True, False):
         order = F.xxhash64("shown"), "shown"
@@ -203,10 +223,12 @@ def scan(docs: DataFrame) -> DataFrame:
         net = train(windows, labels)
 
         @F.pandas_udf("array<boolean>")
-        def judge(groups: pd.Series) -> pd.Series:
-            sizes = [len(g) for g in groups]
-            scores = net.probability([w for g in groups for w in g]) >= net.threshold
-            return pd.Series([part.tolist() for part in np.split(scores, np.cumsum(sizes)[:-1])])
+        def judge(rows: pd.Series) -> pd.Series:
+            shown = [candidate for row in rows for candidate in row]
+            starts = np.cumsum([0] + [len(candidate) for candidate in shown])[:-1]
+            sure = net.probability([window for candidate in shown for window in candidate]) >= net.threshold
+            found = np.logical_or.reduceat(sure, starts) if shown else sure
+            return pd.Series([part.tolist() for part in np.split(found, np.cumsum([len(row) for row in rows])[:-1])])
 
         findings = findings.withColumn("judged", judge(F.expr("transform(candidates, c -> c.shown)")))
         chosen = F.expr("filter(candidates, (c, i) -> judged[i] AND NOT c.found)")
