@@ -30,7 +30,7 @@ BUCKETS = 1 << 14
 LABELLED_ROWS = 20_000
 GOOD_RECALL = 0.998
 _REPEAT = np.uint64(0x5851F42D4C957F2D)
-_KEY_BINS = 1 << 15
+KEY_BINS = 1 << 14
 
 
 class Selection(NamedTuple):
@@ -127,23 +127,22 @@ def scored(docs: DataFrame, log_ratio: np.ndarray) -> DataFrame:
 
 
 def kth_largest_key(keys: DataFrame, k: int) -> float:
-    """Lower edge of the 2**-16 wide bin that holds the k-th largest ``sample_key``.
+    """The k-th largest ``sample_key``, the smallest where there are fewer.
 
-    Two rounds of bin counts find it; each returns at most 2**16 rows whatever the input.
+    Each round counts the keys in bins of equal width and goes on in the bin that holds the
+    k-th, until all keys there are equal. A round returns at most ``KEY_BINS`` rows.
     """
-    whole = F.greatest(F.least(F.floor("sample_key"), F.lit(_KEY_BINS)), F.lit(-_KEY_BINS))
-    edge, left = 0.0, k
-    for bins, width in ((whole, 1.0), (F.floor((F.col("sample_key") - F.floor("sample_key")) * 65536), 1 / 65536)):
-        found = keys.groupBy(bins.alias("bin")).count().collect()
-        for at, count in sorted(found, reverse=True):
-            if left <= count or at == min(r[0] for r in found):
+    low, high = keys.agg(F.min("sample_key"), F.max("sample_key")).first()
+    if low is None:
+        return float("-inf")
+    while low < high:
+        place = F.floor((F.col("sample_key") - low) / ((high - low) / KEY_BINS))
+        inside = keys.where(F.col("sample_key").between(low, high)).groupBy(F.least(place, F.lit(KEY_BINS - 1)).alias("bin"))
+        for _, count, low, high in sorted(inside.agg(F.count("*"), F.min("sample_key"), F.max("sample_key")).collect(), reverse=True):
+            if k <= count:
                 break
-            left -= count
-        edge += at * width
-        if abs(at) == _KEY_BINS and width == 1.0:
-            return edge if at > 0 else float("-inf")
-        keys = keys.where(whole == at)
-    return edge
+            k -= count
+    return low
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[Selection, DataFrame]:
