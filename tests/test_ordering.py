@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from touchcredit.operators import ordering
 from touchcredit.operators.ordering import HotUserSplit, sequence_touches, with_user_parts
 
 
@@ -39,3 +40,11 @@ def test_positions_in_a_burst_have_no_gaps(spark):
     assert [r.seq for r in rows] == list(range(1, 3_001))
     assert [(r.event_time, r.event_id) for r in rows] == sorted((r.event_time, r.event_id) for r in rows)
     assert {r.session_seq for r in rows} == {1}
+
+
+def test_longer_logs_are_ordered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TOUCHES_PER_TASK", 100)
+    touches = burst(spark, 5_000).withColumn("user_id", F.col("event_id") % 500)
+    ordered = sequence_touches(touches, channel=F.lit("direct"), conversion=F.lit(False), value=F.lit(0.0))
+    largest = ordered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 300

@@ -33,6 +33,20 @@ _PART = "_part"
 # Touches drawn for each part: more draws make parts more even.
 _DRAWS_PER_PART = 32
 
+TOUCHES_PER_TASK = 200_000
+
+
+def spread(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``frame`` to tasks by ``keys``, in more tasks than usual where ``rows`` are many.
+
+    So a task needs no more memory for a longer log. Frames dealt for the same ``rows`` and
+    ``keys`` join without moving again.
+    """
+    tasks = 1 + rows // TOUCHES_PER_TASK
+    if tasks > int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return frame.repartition(tasks, *keys)
+    return frame.repartition(*keys)
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,8 +107,10 @@ def _starts_up_to_touch(starts: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Distinct touches with ``_part``, shuffled by user and part.
+def with_user_parts(
+    touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT, rows: int | None = None
+) -> DataFrame:
+    """Distinct touches with ``_part``, shuffled by user and part; ``rows`` is their number, if known.
 
     ``_part`` is NULL for ordinary users and numbers the stretches of split ones: every
     touch of part ``k`` precedes every touch of part ``k+1``.
@@ -108,7 +124,7 @@ def with_user_parts(touches: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) ->
         )
     else:
         parted = touches.withColumn(_PART, F.lit(None).cast("int"))
-    return parted.repartition("user_id", _PART).distinct()
+    return spread(parted, touches.count() if rows is None else rows, "user_id", _PART).distinct()
 
 
 def sequence_touches(
@@ -142,7 +158,8 @@ def sequence_touches(
     Unused annotations are pruned by the optimizer. Columns of ``touches`` are not, as
     copies are told by all of them, so callers pass only what they read.
     """
-    parted = with_user_parts(touches, split).withColumns(
+    rows = touches.count()
+    parted = with_user_parts(touches, split, rows).withColumns(
         {"_ch": _as_col(channel), "_cv": _as_col(conversion), "_val": _as_col(value)}
     )
     order = ["event_time", "event_id"]
@@ -233,10 +250,10 @@ def sequence_touches(
             "_first_flag",
             "_starts_before",
         )
-        # Match the (user_id, part) hash layout of the big side, so the join
-        # below moves only these summary rows and never re-shuffles touches.
-        .repartition("user_id", _PART)
     )
+    # Match the (user_id, part) hash layout of the big side, so the join
+    # below moves only these summary rows and never re-shuffles touches.
+    summary = spread(summary, rows, "user_id", _PART)
 
     first_in_part = F.col("_lpos") == F.lit(1)
     joined = level1.join(summary, ["user_id", _PART], "left")
