@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, spark_result
 from touchcredit.operators import cleaning, markov, sessions
 from touchcredit.operators.journeys import sequenced_journeys
-from touchcredit.plans.incremental import daily_incremental_mart
+from touchcredit.plans.incremental import UserHistoryRefresh, daily_incremental_mart
 from touchcredit.schemas import TOUCHPOINTS
 from touchcredit.streaming import touch_stream
 from touchcredit.streaming.journeys_stream import refresh_from_stream
@@ -197,3 +197,14 @@ def test_replaced_file_is_read_again(spark, log, tmp_path):
         revenue(part)
     revenue(log)
     assert touch_stream.TouchLog(spark, f"{state}/touches").read().count() == log.select("event_id").distinct().count()
+
+
+def test_new_touches_leave_other_days_as_stored(spark, tmp_path):
+    """Sessions go on over midnight and are renumbered by a late touch, with one row written per touch."""
+    refresh = UserHistoryRefresh(spark, str(tmp_path))
+    times = [dt.datetime(2026, 3, 2, 23, 50), dt.datetime(2026, 3, 3, 0, 5), dt.datetime(2026, 3, 1, 9)]
+    rows = [(k, 1, t, "direct", "none", None, "click", None, t) for k, t in enumerate(times)]
+    for row, sessions_now in zip(rows, [{0: "1-1"}, {0: "1-1", 1: "1-1"}, {0: "1-2", 1: "1-2", 2: "1-1"}]):
+        refresh.apply(spark.createDataFrame([row], TOUCHPOINTS))
+        assert {r.event_id: r.session_id for r in refresh.current_sessions().collect()} == sessions_now
+    assert sum(r["count"] for r in spark.read.parquet(refresh.path).groupBy("event_id").count().collect()) == len(rows)

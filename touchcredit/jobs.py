@@ -533,7 +533,7 @@ def stream_ingest_touchpoints(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _state(spark, tables_dir, "stream_sessions")
     refresh = journeys_stream.refresh_from_stream(
-        spark, _touch_source(tables_dir), state, (incremental.SESSIONS,)
+        spark, _touch_source(tables_dir), state, incremental.SESSIONS
     )
     return refresh.current_sessions().select(
         "event_id", "user_id", "session_seq", "session_id"
@@ -543,7 +543,7 @@ def stream_sessionize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = _state(spark, tables_dir, "stream_edges")
     refresh = journeys_stream.refresh_from_stream(
-        spark, _touch_source(tables_dir), state, (incremental.EDGES,)
+        spark, _touch_source(tables_dir), state, incremental.EDGES
     )
     return refresh.current_edges()
 
