@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from touchcredit.operators import ordering
+from touchcredit.operators import journeys, ordering
 from touchcredit.operators.ordering import HotUserSplit, sequence_touches, with_user_parts
 
 
@@ -48,3 +48,15 @@ def test_longer_logs_are_ordered_in_more_tasks(spark, monkeypatch):
     ordered = sequence_touches(touches, channel=F.lit("direct"), conversion=F.lit(False), value=F.lit(0.0))
     largest = ordered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 300
+
+
+def test_touches_of_a_very_active_converter_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TOUCHES_PER_TASK", 2_000)
+    touches = burst(spark, 100_000).select(
+        "event_id", "user_id", "event_time", F.lit("direct").alias("source"),
+        F.when(F.col("event_id") == 7, "conversion").otherwise("click").alias("interaction"), F.lit(1.0).alias("conversion_value"),
+    )
+    for kept in (journeys.prepare_model_input(touches), journeys.converter_history(touches)):
+        sizes = [row[1] for row in kept.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 100_000
+        assert max(sizes) < 60_000

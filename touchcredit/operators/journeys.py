@@ -19,7 +19,9 @@ from touchcredit.operators.cleaning import known_touches, modelled_touches
 from touchcredit.operators.ordering import (
     DEFAULT_SPLIT,
     HotUserSplit,
+    part_starts,
     sequence_touches,
+    spread,
     user_channel_paths,
 )
 
@@ -75,8 +77,7 @@ def mart_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -
 
 def prepare_model_input(touchpoints: DataFrame) -> DataFrame:
     """Mart touches as model input (channel, conversion flag, value), in no order."""
-    of_converters = touchpoints.join(converting_users(touchpoints), "user_id", "left_semi")
-    return all_model_input(of_converters).select(*MODEL_INPUT_COLUMNS)
+    return to_model_input(_of_converters(known_touches(touchpoints), touchpoints)).select(*MODEL_INPUT_COLUMNS)
 
 
 def conversion_events(model_input: DataFrame) -> DataFrame:
@@ -231,8 +232,25 @@ def converting_users(touchpoints: DataFrame) -> DataFrame:
 
 def converter_history(touchpoints: DataFrame) -> DataFrame:
     """Every touch of every user who ever converted, after the conversion too."""
-    known = known_touches(touchpoints, ["event_id", "user_id"])
-    return known.join(converting_users(touchpoints), "user_id", "left_semi").distinct()
+    return _of_converters(known_touches(touchpoints, ["event_id", "user_id"]), touchpoints)
+
+
+def _of_converters(touches: DataFrame, touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Those of the known ``touches`` whose users converted in ``touchpoints``, without copies.
+
+    A very active user's touches are dealt to many tasks, each with its own copy of the user.
+    """
+    rows = touchpoints.count()
+    known = known_touches(touchpoints, ["event_id", "user_id", "event_time"])
+    active = F.broadcast(part_starts(known, split).select("user_id", F.size("_starts").alias("_more")))
+    more = F.coalesce("_more", F.lit(0))
+    part = F.pmod(F.xxhash64("event_id"), more + 1).cast("int")
+    dealt = touches.join(active, "user_id", "left").select(*touches.columns, part.alias("_part"))
+    parts = F.explode(F.sequence(F.lit(0), more)).alias("_part")
+    converters = converting_users(touchpoints).join(active, "user_id", "left").select("user_id", parts)
+    key = ["user_id", "_part"]
+    distinct = spread(dealt, rows, *key).distinct()
+    return distinct.join(spread(converters, rows, *key), key, "left_semi").select(*touches.columns)
 
 
 def ordered_journeys(touchpoints: DataFrame, split: HotUserSplit = DEFAULT_SPLIT) -> DataFrame:
