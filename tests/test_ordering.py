@@ -50,6 +50,19 @@ def test_longer_logs_are_ordered_in_more_tasks(spark, monkeypatch):
     assert largest < 300
 
 
+def test_long_logs_keep_their_tasks_where_the_session_allows_more(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TOUCHES_PER_TASK", 100)
+    touches = burst(spark, 5_000).withColumn("user_id", F.col("event_id") % 500)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        ordered = sequence_touches(touches, channel=F.lit("direct"), conversion=F.lit(False), value=F.lit(0.0))
+        largest = ordered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert largest < 300
+
+
 def test_touches_of_a_very_active_converter_are_dealt_to_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(ordering, "TOUCHES_PER_TASK", 2_000)
     touches = burst(spark, 100_000).select(

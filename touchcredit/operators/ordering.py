@@ -37,13 +37,15 @@ TOUCHES_PER_TASK = 200_000
 
 
 def spread(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
-    """Deal ``frame`` to tasks by ``keys``, in more tasks than usual where ``rows`` are many.
+    """Deal ``frame`` to tasks by ``keys``, each taking about ``TOUCHES_PER_TASK`` of many ``rows``.
 
-    So a task needs no more memory for a longer log. Frames dealt for the same ``rows`` and
-    ``keys`` join without moving again.
+    So a task needs no more memory for a longer log. Spark may merge small tasks as long as
+    there is one for every core; with more, their number is fixed, as merging goes by
+    compressed size and would put millions of touches into one task. Frames dealt for the same
+    ``rows`` and ``keys`` join without moving again.
     """
     tasks = 1 + rows // TOUCHES_PER_TASK
-    if tasks > int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks > frame.sparkSession.sparkContext.defaultParallelism:
         return frame.repartition(tasks, *keys)
     return frame.repartition(*keys)
 
