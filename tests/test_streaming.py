@@ -208,3 +208,11 @@ def test_new_touches_leave_other_days_as_stored(spark, tmp_path):
         refresh.apply(spark.createDataFrame([row], TOUCHPOINTS))
         assert {r.event_id: r.session_id for r in refresh.current_sessions().collect()} == sessions_now
     assert sum(r["count"] for r in spark.read.parquet(refresh.path).groupBy("event_id").count().collect()) == len(rows)
+
+
+def test_copies_are_dropped_only_after_the_shuffle(spark):
+    batch = spark.createDataFrame(made_up_touches(), TOUCHPOINTS)
+    first = touch_stream.first_deliveries(batch.unionByName(batch))
+    before_shuffle = first._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle
+    assert first.count() == batch.select("event_id").distinct().count()

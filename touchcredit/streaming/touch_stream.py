@@ -54,6 +54,11 @@ def read_touch_stream(
     return reader.parquet(stream_source_path(spark, path))
 
 
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """One row per event id; copies are dropped after the shuffle, so no task sorts all that it reads."""
+    return batch.select(*TOUCH_COLUMNS).repartition("event_id").dropDuplicates(["event_id"])
+
+
 class TouchLog:
     """Stored first deliveries, by arrival day, with the batch that brought each."""
 
@@ -70,8 +75,9 @@ class TouchLog:
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's new touches and return them; a repeated batch returns the same."""
-        arrived = batch.select(*TOUCH_COLUMNS).dropDuplicates(["event_id"]).withColumn("arrival_day", F.to_date("received_at"))
-        days = [row[0] for row in arrived.select("arrival_day").distinct().collect()]
+        day = F.to_date("received_at").alias("arrival_day")
+        days = [row[0] for row in batch.select(day).distinct().collect()]
+        arrived = first_deliveries(batch).select("*", day)
         stored = self.read().where(F.col("arrival_day").isin(days)).select("event_id")
         new = arrived.join(stored, "event_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         new.write.mode("append").partitionBy("arrival_day").parquet(self.path)
